@@ -18,7 +18,7 @@ def trim_blanks(c: Column) -> Column:
 def parse_day(c: Column) -> Column:
     """A real calendar date written year-month-day (unpadded allowed), else null."""
     s = trim_blanks(c)
-    return F.when(s.rlike(_DATE), F.try_to_date(s, F.lit("yyyy-M-d")))
+    return F.when(s.rlike(_DATE), F.try_to_date(s, "yyyy-M-d"))
 
 
 def parse_minutes(c: Column) -> Column:
