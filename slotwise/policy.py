@@ -36,6 +36,17 @@ class Policy:
     min_phone_digits: int = 10
     max_phone_digits: int = 13
     code_ttl_seconds: int = 300
+    # Request quotas per (address, route): (route, requests allowed, window length in minutes).
+    route_quotas: tuple[tuple[str, int, int], ...] = (
+        ("login", 5, 15),
+        ("login_rca", 3, 10),
+        ("api_kpis", 30, 1),
+        ("api_graficos", 20, 1),
+        ("agendamento", 10, 1),
+        ("agendamento_massa", 5, 1),
+    )
+    # Quotas of every other route: (requests allowed, window length in minutes).
+    default_quotas: tuple[tuple[int, int], ...] = ((50, 60), (200, 1440))
     # Admin phone number that receives login notifications; empty disables them.
     admin_number: str = "5511900000000"
     # Reference time of the reports; None means "the newest booking time in the schedules table".
