@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -22,7 +22,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
@@ -32,7 +32,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
@@ -51,8 +51,8 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, path)
+    fs, src = hadoop_fs(spark, staging)
+    _, dst = hadoop_fs(spark, path)
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
