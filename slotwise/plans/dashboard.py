@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwise.operators import dashboard as d
-from slotwise.plans.common import resolve_as_of
+from slotwise.operators import snapshot
+from slotwise.plans.common import materialize, resolve_as_of
 from slotwise.policy import DEFAULT_POLICY, Policy
+from slotwise.session import new_run_dir
 from slotwise.sources.tables import Tables
 
 
@@ -119,3 +122,28 @@ def lead_time_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_calendar_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Day, month and week keys of every order."""
     return d.order_calendar_keys(Tables(spark, base_dir).sales_orders)
+
+
+def dashboard_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every chart series for every rep and overall, zero-filled where empty, stamped and stored.
+
+    The long table (scope_rep_id, series, item_key, item_label, measure, value, computed_at)
+    replaces a per-request cache: screens read their scope's rows instead of querying the facts.
+    """
+    t = Tables(spark, base_dir)
+    as_of = resolve_as_of(t, policy)
+    base = out_dir or new_run_dir(spark, "dashboard_snapshot")
+    rows = materialize(spark, snapshot.series_rows(t.sales_orders, t.schedules, t.reps, as_of, policy),
+                       "dashboard_snapshot", "series", base)
+    full = rows.unionByName(snapshot.empty_series_fill(rows, t.reps, as_of, policy))
+    stamped = full.withColumn("computed_at", F.localtimestamp())
+    return materialize(spark, stamped, "dashboard_snapshot", "snapshot", base)
+
+
+def empty_series_fill(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Placeholder zero rows for each rep (and overall) whose dashboard series is wholly empty."""
+    t = Tables(spark, base_dir)
+    as_of = resolve_as_of(t, policy)
+    rows = snapshot.series_rows(t.sales_orders, t.schedules, t.reps, as_of, policy)
+    return snapshot.empty_series_fill(rows, t.reps, as_of, policy)
