@@ -9,7 +9,7 @@ from slotwise.operators import contacts
 from slotwise.plans.common import materialize
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
-from slotwise.sources.sinks import export_json, publish
+from slotwise.sources.sinks import JSON_TIME_FORMAT, export_json, publish
 from slotwise.sources.tables import Tables
 
 
@@ -46,7 +46,7 @@ def rep_directory_export(spark: SparkSession, base_dir: str, name_term: str | No
     found = contacts.rep_search(Tables(spark, base_dir).reps, name_term, supervisor_term)
     ordered = found.orderBy(F.asc_nulls_last("rep_name"), F.asc("rep_id"))
     path = export_json(ordered, f"{out_dir or new_run_dir(spark, 'rep_directory_export')}/reps")
-    return spark.read.schema(found.schema).json(path)
+    return spark.read.schema(found.schema).option("timestampNTZFormat", JSON_TIME_FORMAT).json(path)
 
 
 def audit_actor(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from slotwise.operators import listings
 from slotwise.plans.common import materialize
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
-from slotwise.sources.sinks import export_json
+from slotwise.sources.sinks import JSON_TIME_FORMAT, export_json
 from slotwise.sources.tables import Tables
 
 
@@ -44,7 +44,7 @@ def delivery_report_export(spark: SparkSession, base_dir: str, out_dir: str | No
                             else F.col(c) for c in listings.CONFIRMED_COLUMNS])
     path = export_json(shown, f"{out_dir or new_run_dir(spark, 'delivery_report_export')}/report")
     schema = shown.schema
-    return spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss").json(path)
+    return spark.read.schema(schema).option("timestampNTZFormat", JSON_TIME_FORMAT).json(path)
 
 
 def pending_orders(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY, rep_id=None,

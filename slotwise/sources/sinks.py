@@ -13,6 +13,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Zoneless times in JSON exports, to the microsecond.
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -88,4 +91,4 @@ def keyed_replace(current: DataFrame, changes: DataFrame, key: list[str],
 def export_json(df: DataFrame, path: str) -> str:
     """JSON lines, one object per row, with null fields written out instead of dropped."""
     return publish(df, path, fmt="json",
-                   options={"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"})
+                   options={"ignoreNullFields": "false", "timestampNTZFormat": JSON_TIME_FORMAT})
