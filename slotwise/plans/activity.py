@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,14 +42,21 @@ def rep_login_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def login_notification_outbox(spark: SparkSession, base_dir: str, outbox_dir: str | None = None,
                               policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Append one admin message per successful login not yet in the outbox, and return the outbox.
+    """Append one admin message per successful login not yet in the outbox; return this log's messages.
 
-    The outbox keeps every message ever queued, so a rerun over the same attempts adds nothing.
+    The outbox keeps every message ever queued for a log (by default one outbox per source
+    folder), so a rerun over the same attempts adds nothing.
     """
-    outbox = outbox_dir or os.path.join(work_root(spark), "outbox", "login_notifications")
-    messages = activity.login_notifications(Tables(spark, base_dir).auth_attempts, policy.admin_number)
-    if is_complete(spark, outbox):
-        sent = spark.read.parquet(outbox).select("event_id", "recipient")
+    if outbox_dir is None:
+        source = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:16]
+        outbox_dir = os.path.join(work_root(spark), "outbox", "login_notifications", source)
+    attempts = Tables(spark, base_dir).auth_attempts
+    messages = activity.login_notifications(attempts, policy.admin_number)
+    if is_complete(spark, outbox_dir):
+        sent = spark.read.parquet(outbox_dir).select("event_id", "recipient")
         messages = messages.join(sent, ["event_id", "recipient"], "left_anti")
-    messages.write.mode("append").parquet(outbox)
-    return spark.read.parquet(outbox).filter(F.col("recipient") == F.lit(policy.admin_number or ""))
+    messages.write.mode("append").parquet(outbox_dir)
+    current = attempts.filter(F.col("success") == F.lit(True)).select("event_id")
+    return (spark.read.parquet(outbox_dir)
+            .filter(F.col("recipient") == F.lit(policy.admin_number or ""))
+            .join(current, "event_id", "left_semi"))
