@@ -109,8 +109,7 @@ def edit_item_reason(policy: Policy = DEFAULT_POLICY) -> Column:
 def create_items(requests: DataFrame, orders: DataFrame, schedules: DataFrame,
                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every item of every create request with its reason, in the order a serial run would judge them."""
-    req = with_fields(unique_requests(requests, CREATE_KINDS))
-    items = _attach_orders(explode_ids(req), orders, schedules)
+    items = request_items(requests, orders, schedules, CREATE_KINDS)
     pre = (F.when(~F.col("list_ok"), F.lit("bad_id_list"))
            .when(F.col("field_reason").isNotNull(), F.col("field_reason"))
            .when(in_blackout(F.col("submitted_at"), policy), F.lit("blackout"))
@@ -192,69 +191,76 @@ def latest_changes(accepted: DataFrame) -> DataFrame:
             .select("order_id", "v.*"))
 
 
-def bulk_edit_verdicts(requests: DataFrame, orders: DataFrame, schedules: DataFrame,
-                       policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
-    """All-or-nothing bulk edits: (per-batch verdicts, items of every batch)."""
-    req = with_fields(unique_requests(requests, ("bulk_edit",)))
-    items = _attach_orders(explode_ids(req), orders, schedules)
-    items = items.withColumn("item_reason", F.when(F.col("list_ok"), edit_item_reason(policy)))
-    per = (items.groupBy("request_id")
-           .agg(F.array_sort(F.array_distinct(F.collect_list(
-                    F.when(F.col("list_ok") & ~F.col("has_schedule"), F.col("order_id"))))).alias("missing"),
-                F.min_by("item_reason", F.when(F.col("item_reason").isNotNull(), F.col("position")))
-                .alias("first_item_reason")))
-    batch = req.join(per, "request_id", "left")
-    reason = (F.when(~idf.list_ok(idf.id_tokens(F.col("order_ids"))), F.lit("bad_id_list"))
+REQUEST_COLUMNS = ["request_id", "kind", "submitted_at", "is_admin", "order_ids", "note", "list_ok", "field_reason",
+                   "delivery_day", "slot_start_at", "slot_end_at", "time_ok"]
+
+
+def request_items(requests: DataFrame, orders: DataFrame, schedules: DataFrame, kinds: tuple[str, ...]
+                  ) -> DataFrame:
+    """Items of the unique requests of some kinds, with request fields, order facts and booking flags.
+
+    Every request has at least one item (a rejected list gives one at position 0), so batch-level
+    verdicts can be aggregated from the items alone; storing this table once lets several verdicts
+    and writes reuse it.
+    """
+    req = with_fields(unique_requests(requests, kinds))
+    return _attach_orders(explode_ids(req), orders, schedules)
+
+
+def _per_batch(items: DataFrame, item_reason: Column, flagged: Column) -> DataFrame:
+    """One row per request: its fields, flagged ids (sorted, distinct) and first failing item reason."""
+    items = items.withColumn("item_reason", F.when(F.col("list_ok"), item_reason))
+    return (items.groupBy(*REQUEST_COLUMNS)
+            .agg(F.array_sort(F.array_distinct(F.collect_list(
+                     F.when(F.col("list_ok") & flagged, F.col("order_id"))))).alias("flagged_ids"),
+                 F.min_by("item_reason", F.when(F.col("item_reason").isNotNull(), F.col("position")))
+                 .alias("first_item_reason")))
+
+
+def bulk_edit_verdicts(items: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """All-or-nothing verdict per bulk edit, from `request_items(..., ("bulk_edit",))`."""
+    batch = _per_batch(items, edit_item_reason(policy), ~F.col("has_schedule"))
+    reason = (F.when(~F.col("list_ok"), F.lit("bad_id_list"))
               .when(F.col("field_reason").isNotNull(), F.col("field_reason"))
-              .when(F.size("missing") > 0, F.lit("schedule_not_found"))
+              .when(F.size("flagged_ids") > 0, F.lit("schedule_not_found"))
               .when(F.col("first_item_reason").isNotNull(), F.col("first_item_reason"))
               .when(~F.col("time_ok"), F.lit("bad_time"))
               .otherwise(F.lit("accepted")))
-    batch = batch.withColumn("reason", reason).withColumn(
-        "missing_ids", F.when(F.col("reason") == F.lit("schedule_not_found"), F.col("missing"))
+    batch = batch.withColumn("reason", reason)
+    return batch.withColumn(
+        "missing_ids", F.when(F.col("reason") == F.lit("schedule_not_found"), F.col("flagged_ids"))
         .otherwise(F.array().cast("array<bigint>")))
-    return batch, items
 
 
 # ---- bulk create, all or nothing ------------------------------------------------------------------
 
 
-def bulk_create_checks(requests: DataFrame, orders: DataFrame, schedules: DataFrame,
-                       policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
-    """Batch-level checks against the starting schedules: (batches with `static_reason`, items).
+def bulk_create_checks(items: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Batch-level checks against the starting schedules, from `request_items(..., ("bulk_create",))`.
 
     `static_reason` is the first failure that does not depend on other batches; `booked_ids` lists
     ids already holding a schedule row.
     """
-    req = with_fields(unique_requests(requests, ("bulk_create",)))
-    items = _attach_orders(explode_ids(req), orders, schedules)
-    items = items.withColumn("item_reason", F.when(F.col("list_ok"), create_item_reason(policy)))
-    per = (items.groupBy("request_id")
-           .agg(F.array_sort(F.array_distinct(F.collect_list(
-                    F.when(F.col("list_ok") & F.col("has_schedule"), F.col("order_id"))))).alias("booked_ids"),
-                F.min_by("item_reason", F.when(F.col("item_reason").isNotNull(), F.col("position")))
-                .alias("first_item_reason")))
-    batch = req.join(per, "request_id", "left")
-    static = (F.when(~idf.list_ok(idf.id_tokens(F.col("order_ids"))), F.lit("bad_id_list"))
+    batch = _per_batch(items, create_item_reason(policy), F.col("has_schedule"))
+    static = (F.when(~F.col("list_ok"), F.lit("bad_id_list"))
               .when(F.col("field_reason").isNotNull(), F.col("field_reason"))
               .when(in_blackout(F.col("submitted_at"), policy), F.lit("blackout"))
               .when(F.col("first_item_reason").isNotNull(), F.col("first_item_reason")))
-    return batch.withColumn("static_reason", static), items
+    return batch.withColumnRenamed("flagged_ids", "booked_ids").withColumn("static_reason", static)
 
 
-def bulk_create_verdicts(requests: DataFrame, orders: DataFrame, schedules: DataFrame,
-                         policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
+def bulk_create_verdicts(items: DataFrame, policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
     """All batches judged against the starting schedules, then a survivor sharing an order with an
-    earlier survivor becomes `batch_conflict`. Returns (verdicts, items of accepted batches)."""
-    batch, items = bulk_create_checks(requests, orders, schedules, policy)
+    earlier survivor becomes `batch_conflict`. Returns (verdicts, distinct items of survivors)."""
+    batch = bulk_create_checks(items, policy)
     reason = (F.when(F.col("static_reason").isNotNull(), F.col("static_reason"))
               .when(F.size("booked_ids") > 0, F.lit("already_scheduled"))
               .when(~F.col("time_ok"), F.lit("bad_time"))
               .otherwise(F.lit("accepted")))
     batch = batch.withColumn("phase_reason", reason)
-    survivors = batch.filter(F.col("phase_reason") == F.lit("accepted")).select("request_id", "submitted_at")
-    s_items = (items.join(survivors, ["request_id", "submitted_at"], "left_semi")
-               .select("request_id", "submitted_at", "order_id").distinct())
+    survivors = batch.filter(F.col("phase_reason") == F.lit("accepted")).select("request_id")
+    s_items = (items.join(survivors, "request_id", "left_semi")
+               .select("request_id", "submitted_at", "order_id", "order_ordered_at").distinct())
     key = F.struct("submitted_at", "request_id")
     first = s_items.groupBy("order_id").agg(F.min(key).alias("first_key"))
     conflicts = (s_items.join(first, "order_id")

@@ -52,9 +52,29 @@ def series_rows(orders: DataFrame, schedules: DataFrame, reps: DataFrame, as_of:
     parts.append(_long(per_day, "orders_per_day", F.date_format("day", "yyyy-MM-dd"), F.date_format("day", "dd/MM"),
                        ["orders"]))
 
-    status = _scoped(pairs.withColumn("status_class", d.status_class(policy)), ["status_class"],
-                     [F.count(F.lit(1)).alias("n")])
+    # Scheduling class, order month and week label come from one aggregation over the pairs; the
+    # three series below read the same shuffle (Spark reuses the identical exchange).
+    keyed = (pairs.withColumn("status_class", d.status_class(policy))
+             .withColumn("month_key", cal.month_key(F.col("ordered_at")))
+             .withColumn("week_label", cal.week_label(F.col("ordered_at"))))
+    sets = [[*scope, key] for key in ("status_class", "month_key", "week_label") for scope in (["rep_id"], [])]
+    multi = (keyed.groupingSets(sets, "rep_id", "status_class", "month_key", "week_label")
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.count_if(F.col("delivery_at").isNotNull()).alias("scheduled"),
+                  F.count_if(F.col("status") == F.lit(policy.status_delivered)).alias("delivered"),
+                  F.min("ordered_at").alias("__any"),
+                  F.grouping("rep_id").alias("__g"), F.grouping("status_class").alias("__gs"),
+                  F.grouping("month_key").alias("__gm"))
+             .withColumn("scope_rep_id", F.when(F.col("__g") == 0, F.col("rep_id")).cast("long")))
+    status = multi.filter(F.col("__gs") == 0)
     parts.append(_long(status, "order_status", F.col("status_class"), F.col("status_class"), ["n"]))
+    monthly = multi.filter(F.col("__gm") == 0).withColumnRenamed("n", "orders")
+    parts.append(_long(monthly, "monthly_funnel", F.col("month_key"), cal.month_label(F.col("__any")),
+                       ["orders", "scheduled", "delivered"]))
+    weekly = (multi.filter((F.col("__gs") == 1) & (F.col("__gm") == 1)).withColumnRenamed("n", "orders")
+              .withColumn("rate_pct", percent(F.col("scheduled"), F.col("orders"))))
+    parts.append(_long(weekly, "weekly_rate", F.col("week_label"), F.col("week_label"),
+                       ["orders", "scheduled", "rate_pct"]))
 
     names = dated.join(F.broadcast(reps.select("rep_id", "rep_name")), "rep_id")
     per_name = _scoped(names, ["rep_name"], [F.count(F.lit(1)).alias("schedules")])
@@ -62,14 +82,6 @@ def series_rows(orders: DataFrame, schedules: DataFrame, reps: DataFrame, as_of:
     top = per_name.withColumn("rank_no", F.row_number().over(w)).filter(F.col("rank_no") <= policy.top_reps)
     parts.append(_long(top, "top_reps", F.col("rank_no"), F.col("rep_name"), ["schedules"]))
 
-    monthly = _scoped(pairs.withColumn("month_key", cal.month_key(F.col("ordered_at"))), ["month_key"],
-                      [F.count(F.lit(1)).alias("orders"),
-                       F.count_if(F.col("delivery_at").isNotNull()).alias("scheduled"),
-                       F.count_if(F.col("status") == F.lit(policy.status_delivered)).alias("delivered"),
-                       F.min("ordered_at").alias("__any")])
-    parts.append(_long(monthly, "monthly_funnel", F.col("month_key"), cal.month_label(F.col("__any")),
-                       ["orders", "scheduled", "delivered"]))
-
     start = as_of - dt.timedelta(days=policy.daypart_days)
     recent = (schedules.filter(F.col("slot_start").isNotNull() & (F.col("delivery_at") >= F.lit(start)))
               .select("order_id", "slot_start").join(o.select("order_id", "rep_id"), "order_id"))
@@ -77,12 +89,6 @@ def series_rows(orders: DataFrame, schedules: DataFrame, reps: DataFrame, as_of:
                                [F.count(F.lit(1)).alias("schedules")]),
                        "daypart", F.col("daypart"), F.col("daypart"), ["schedules"]))
 
-    weekly = _scoped(pairs.withColumn("week_label", cal.week_label(F.col("ordered_at"))), ["week_label"],
-                     [F.count(F.lit(1)).alias("orders"), F.count_if(F.col("delivery_at").isNotNull()).alias("scheduled")])
-    weekly = weekly.withColumn("rate_pct", percent(F.col("scheduled"), F.col("orders")))
-    parts.append(_long(weekly, "weekly_rate", F.col("week_label"), F.col("week_label"),
-                       ["orders", "scheduled", "rate_pct"]))
-
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -107,18 +113,23 @@ def placeholders(as_of: dt.datetime, policy: Policy = DEFAULT_POLICY) -> dict[st
 
 def empty_series_fill(rows: DataFrame, reps: DataFrame, as_of: dt.datetime, policy: Policy = DEFAULT_POLICY
                       ) -> DataFrame:
-    """Placeholder rows for every (scope, series) with no rows at all; scopes are all reps plus overall."""
+    """Placeholder rows for every (scope, series) with no rows at all; scopes are all reps plus overall.
+
+    Scopes are paired with the series names by exploding a literal list (no join), the pairs that
+    have rows are removed with one anti join, and the placeholder items come from a small table
+    broadcast by series name.
+    """
+    spark = reps.sparkSession
+    names = list(placeholders(as_of, policy))
     scopes = (reps.select(F.col("rep_id").cast("long").alias("scope_rep_id"))
-              .unionByName(reps.sparkSession.range(1).select(F.lit(None).cast("long").alias("scope_rep_id"))))
-    fills = []
-    for series, items in placeholders(as_of, policy).items():
-        template = F.array(*[F.struct(F.lit(k).alias("item_key"), F.lit(lbl).alias("item_label"),
-                                      F.lit(m).alias("measure")) for k, lbl, m in items])
-        present = rows.filter(F.col("series") == F.lit(series)).select("scope_rep_id").distinct()
-        missing = scopes.join(present, scopes["scope_rep_id"].eqNullSafe(present["scope_rep_id"]), "left_anti")
-        fills.append(missing.select("scope_rep_id", F.lit(series).alias("series"), F.inline(template))
-                     .withColumn("value", F.lit(0.0)))
-    out = fills[0]
-    for f in fills[1:]:
-        out = out.unionByName(f)
-    return out.select(*COLUMNS)
+              .unionByName(spark.range(1).select(F.lit(None).cast("long").alias("scope_rep_id")))
+              .select("scope_rep_id", F.explode(F.array(*[F.lit(n) for n in names])).alias("series")))
+    present = rows.select("scope_rep_id", "series").distinct()
+    missing = scopes.join(present, scopes["scope_rep_id"].eqNullSafe(present["scope_rep_id"])
+                          & (scopes["series"] == present["series"]), "left_anti")
+    template = spark.createDataFrame(
+        [(series, k, lbl, m) for series, items in placeholders(as_of, policy).items() for k, lbl, m in items],
+        "series string, item_key string, item_label string, measure string")
+    return (missing.join(F.broadcast(template), "series")
+            .withColumn("value", F.lit(0.0))
+            .select(*COLUMNS))

@@ -84,15 +84,22 @@ def schedule_edit_requests(spark: SparkSession, base_dir: str, out_dir: str | No
     return stored.select("request_id", "order_id", "reason")
 
 
+def stored_items(spark: SparkSession, base_dir: str, kinds: tuple[str, ...], job: str, base: str) -> DataFrame:
+    """Items of the unique requests of `kinds`, with order facts, written once and read back."""
+    t = Tables(spark, base_dir)
+    return materialize(spark, rq.request_items(t.schedule_requests, t.sales_orders, t.schedules, kinds),
+                       job, "items", base)
+
+
 def bulk_schedule_edit(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Judge bulk edits all-or-nothing and apply accepted batches, later batches winning."""
     t = Tables(spark, base_dir)
     base = out_dir or new_run_dir(spark, "bulk_schedule_edit")
-    batch, items = rq.bulk_edit_verdicts(t.schedule_requests, t.sales_orders, t.schedules, policy)
-    stored = materialize(spark, batch.select("request_id", "reason", "missing_ids", "submitted_at", "delivery_day",
-                                             "slot_start_at", "slot_end_at", "note"),
-                         "bulk_schedule_edit", "verdicts", base)
+    items = stored_items(spark, base_dir, ("bulk_edit",), "bulk_schedule_edit", base)
+    stored = materialize(spark, rq.bulk_edit_verdicts(items, policy).select(
+        "request_id", "reason", "missing_ids", "submitted_at", "delivery_day", "slot_start_at", "slot_end_at", "note"),
+        "bulk_schedule_edit", "verdicts", base)
     ok = stored.filter(F.col("reason") == F.lit("accepted")).drop("reason", "missing_ids")
     listed = items.select("request_id", "order_id").distinct()
     changes = rq.latest_changes(listed.join(ok, "request_id"))
@@ -104,17 +111,14 @@ def bulk_schedule_edit(spark: SparkSession, base_dir: str, out_dir: str | None =
 def bulk_create_all_or_nothing(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Judge bulk creates as whole batches without double booking, and append accepted batches."""
-    t = Tables(spark, base_dir)
     base = out_dir or new_run_dir(spark, "bulk_create_all_or_nothing")
-    verdicts, s_items = rq.bulk_create_verdicts(t.schedule_requests, t.sales_orders, t.schedules, policy)
-    stored = materialize(spark, verdicts.select("request_id", "reason", "conflict_ids", "submitted_at",
-                                                "delivery_day", "slot_start_at", "slot_end_at", "note"),
+    items = stored_items(spark, base_dir, ("bulk_create",), "bulk_create_all_or_nothing", base)
+    verdicts, s_items = rq.bulk_create_verdicts(items, policy)
+    stored = materialize(spark, verdicts.select("request_id", "reason", "conflict_ids", "delivery_day",
+                                                "slot_start_at", "slot_end_at", "note"),
                          "bulk_create_all_or_nothing", "verdicts", base)
-    ok = stored.filter(F.col("reason") == F.lit("accepted")).drop("reason", "conflict_ids", "submitted_at")
-    rows = (s_items.join(ok, "request_id")
-            .join(t.sales_orders.select("order_id", F.col("ordered_at").alias("order_ordered_at")), "order_id",
-                  "left"))
-    publish(rq.new_bookings(rows, policy), f"{base}/schedules_added")
+    ok = stored.filter(F.col("reason") == F.lit("accepted")).drop("reason", "conflict_ids")
+    publish(rq.new_bookings(s_items.join(ok, "request_id"), policy), f"{base}/schedules_added")
     return stored.select("request_id", "reason", "conflict_ids")
 
 
@@ -126,17 +130,15 @@ def bulk_create_serial_replay(spark: SparkSession, base_dir: str, out_dir: str |
     The greedy order is resolved in rounds (see `slotwise.operators.replay`), each round's state
     stored under the run folder.
     """
-    t = Tables(spark, base_dir)
     base = out_dir or new_run_dir(spark, "bulk_create_serial_replay")
-    batch, items = rq.bulk_create_checks(t.schedule_requests, t.sales_orders, t.schedules, policy)
-    batch = materialize(spark, batch.select("request_id", "submitted_at", "static_reason", "booked_ids", "time_ok",
-                                            "delivery_day", "slot_start_at", "slot_end_at", "note"),
-                        "bulk_create_serial_replay", "batches", base)
-    listed = materialize(spark, items.filter(F.col("list_ok")).select("request_id", "submitted_at", "order_id")
-                         .distinct(), "bulk_create_serial_replay", "items", base)
+    items = stored_items(spark, base_dir, ("bulk_create",), "bulk_create_serial_replay", base)
+    batch = materialize(spark, rq.bulk_create_checks(items, policy).select(
+        "request_id", "submitted_at", "static_reason", "booked_ids", "time_ok", "delivery_day", "slot_start_at",
+        "slot_end_at", "note"), "bulk_create_serial_replay", "batches", base)
+    listed = items.filter(F.col("list_ok")).select("request_id", "submitted_at", "order_id", "order_ordered_at")
     open_ = F.col("static_reason").isNull() & (F.size("booked_ids") == 0)
     cand = batch.filter(open_ & F.col("time_ok"))
-    c_items = listed.join(cand.select(*replay.BATCH), replay.BATCH, "left_semi")
+    c_items = listed.join(cand.select(*replay.BATCH), replay.BATCH, "left_semi").distinct()
     state = materialize(spark, replay.start_state(cand), "bulk_create_serial_replay", "round-0", base)
     rounds = 0
     while state.filter(F.col("state") == F.lit("U")).limit(1).count() > 0:
@@ -159,8 +161,6 @@ def bulk_create_serial_replay(spark: SparkSession, base_dir: str, out_dir: str |
     v = v.select("request_id", reason.alias("reason"),
                  F.coalesce(F.col("written"), F.array().cast("array<bigint>")).alias("written_ids"))
     stored = materialize(spark, v, "bulk_create_serial_replay", "verdicts", base)
-    rows = (acc_items.join(batch.drop("submitted_at"), "request_id")
-            .join(t.sales_orders.select("order_id", F.col("ordered_at").alias("order_ordered_at")), "order_id",
-                  "left"))
+    rows = acc_items.join(batch.drop("submitted_at"), "request_id")
     publish(rq.new_bookings(rows, policy), f"{base}/schedules_added")
     return stored

@@ -12,6 +12,7 @@ an order's rows sit together. Statistics are computed for the cost-based optimiz
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,19 +41,25 @@ LAYOUT_SCHEMA = T.StructType([
 
 
 def source_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                  tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
+                  tables: tuple[str, ...] = TABLE_NAMES, parallel_tables: int = 4) -> DataFrame:
     """Check, de-duplicate and snapshot every raw table; one row of counts per table.
 
     Snapshots land in `<out_dir>/<table>`; all schemas are checked before anything is written.
     """
     base = out_dir or new_run_dir(spark, "source_ingest")
     frames = {name: read_table(spark, base_dir, name) for name in tables}
-    rows = []
-    for name, df in frames.items():
+
+    def snapshot(name: str) -> tuple[str, int, int, int]:
+        df = frames[name]
         path = publish(df.distinct(), f"{base}/{name}")
         read = df.count()
         written = spark.read.parquet(path).count()
-        rows.append((name, read, written, read - written))
+        return name, read, written, read - written
+
+    # Tables are independent: submitting their jobs together keeps the executors busy while the
+    # small tables finish, instead of running eleven short jobs one after another.
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        rows = list(pool.map(snapshot, frames))
     return spark.createDataFrame(rows, INGEST_SCHEMA)
 
 
