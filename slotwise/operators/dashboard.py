@@ -296,3 +296,11 @@ def order_calendar_keys(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", F.to_date(ts).alias("order_day"), cal.day_label(ts).alias("day_label"),
                          cal.month_key(ts).alias("month_key"), cal.week_no(ts).alias("week_no"),
                          cal.week_label(ts).alias("week_label"))
+
+
+def slot_load(schedules: DataFrame) -> DataFrame:
+    """Bookings per planned day and slot start hour, with the distinct orders among them."""
+    s = schedules.filter(F.col("delivery_at").isNotNull() & F.col("slot_start").isNotNull())
+    return (s.groupBy(F.to_date("delivery_at").alias("day"), F.hour("slot_start").alias("slot_hour"))
+            .agg(F.count(F.lit(1)).cast("long").alias("bookings"),
+                 F.countDistinct("order_id").cast("long").alias("orders")))

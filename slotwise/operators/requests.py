@@ -274,3 +274,13 @@ def bulk_create_verdicts(items: DataFrame, policy: Policy = DEFAULT_POLICY) -> t
            .otherwise(F.array().cast("array<bigint>")))
     verdicts = batch.withColumn("reason", final).withColumn("conflict_ids", ids)
     return verdicts, s_items
+
+
+def queue_delay(requests: DataFrame) -> DataFrame:
+    """Per submission day and kind: requests that waited in the offline queue and how long they waited."""
+    q = unique_requests(requests).filter(F.col("queued_at").isNotNull())
+    wait = F.timestamp_diff("MICROSECOND", F.col("queued_at"), F.col("submitted_at")) / F.lit(1_000_000.0)
+    return (q.groupBy(F.to_date("submitted_at").alias("day"), "kind")
+            .agg(F.count(F.lit(1)).cast("long").alias("queued_requests"),
+                 F.round(F.avg(wait), 1).alias("avg_wait_seconds"),
+                 F.max(wait).alias("max_wait_seconds")))

@@ -147,3 +147,8 @@ def empty_series_fill(spark: SparkSession, base_dir: str, policy: Policy = DEFAU
     as_of = resolve_as_of(t, policy)
     rows = snapshot.series_rows(t.sales_orders, t.schedules, t.reps, as_of, policy)
     return snapshot.empty_series_fill(rows, t.reps, as_of, policy)
+
+
+def slot_load_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings per planned day and slot start hour, to see which slots fill up."""
+    return d.slot_load(Tables(spark, base_dir).schedules)

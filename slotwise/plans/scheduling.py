@@ -39,6 +39,11 @@ def blackout_requests(spark: SparkSession, base_dir: str, policy: Policy = DEFAU
             .select("request_id", "kind", "submitted_at", "is_admin"))
 
 
+def request_queue_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many requests per day and kind came through the offline queue, and how long they waited."""
+    return rq.queue_delay(Tables(spark, base_dir).schedule_requests)
+
+
 def create_items(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     t = Tables(spark, base_dir)
     return rq.create_items(t.schedule_requests, t.sales_orders, t.schedules, policy)
