@@ -183,11 +183,15 @@ def schedules_per_rep(orders: DataFrame, schedules: DataFrame, reps: DataFrame,
 def top_reps(per_rep: DataFrame, k: int = 10, by: list[str] | None = None) -> DataFrame:
     """The k names with most schedules; ties by name in code-point order.
 
-    Per scope this ranks at most one row per rep name, a set bounded by the reps table.
+    Without scopes this is a top-k (each partition keeps its best k rows); with scopes, a ranking
+    per scope over at most one row per rep name.
     """
     by = by or []
-    w = Window.partitionBy(*by).orderBy(F.desc("schedules"), F.asc("rep_name")) if by else \
-        Window.orderBy(F.desc("schedules"), F.asc("rep_name"))
+    if not by:
+        best = per_rep.orderBy(F.desc("schedules"), F.asc("rep_name")).limit(k)
+        w = Window.orderBy(F.desc("schedules"), F.asc("rep_name"))
+        return best.select(F.row_number().over(w).cast("int").alias("rank_no"), "rep_name", "schedules")
+    w = Window.partitionBy(*by).orderBy(F.desc("schedules"), F.asc("rep_name"))
     return (per_rep.withColumn("rank_no", F.row_number().over(w).cast("int"))
             .filter(F.col("rank_no") <= k)
             .select(*by, "rank_no", "rep_name", "schedules"))
