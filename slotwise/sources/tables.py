@@ -73,9 +73,15 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def _comparable(dtype: T.DataType) -> T.DataType:
+    # Zoneless Parquet timestamps read as TIMESTAMP when the session does not infer TIMESTAMP_NTZ;
+    # the declared schema then reads them back as zoneless values.
+    return T.TimestampNTZType() if isinstance(dtype, T.TimestampType) else dtype
+
+
 def check_schema(name: str, actual: T.StructType) -> None:
     expected = SCHEMAS[name]
-    got = [(f.name, f.dataType) for f in actual.fields]
+    got = [(f.name, _comparable(f.dataType)) for f in actual.fields]
     want = [(f.name, f.dataType) for f in expected.fields]
     if sorted(got, key=lambda x: x[0]) != sorted(want, key=lambda x: x[0]):
         missing = [c for c in want if c not in got]
@@ -87,9 +93,9 @@ def check_schema(name: str, actual: T.StructType) -> None:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table, fail on a schema difference, and return its columns in declared order."""
-    df = spark.read.parquet(table_path(base_dir, name))
-    check_schema(name, df.schema)
-    return df.select(*[f.name for f in SCHEMAS[name].fields])
+    path = table_path(base_dir, name)
+    check_schema(name, spark.read.parquet(path).schema)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:
