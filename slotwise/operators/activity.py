@@ -60,11 +60,19 @@ def quota_breaches(log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     return breaches(window_counts(request_windows(log, policy)))
 
 
-def distinct_addresses_daily(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact request counts and HyperLogLog++ distinct address estimates per day and route."""
-    return (log.groupBy(F.to_date("ts").alias("day"), "route")
-            .agg(F.count(F.lit(1)).cast("long").alias("requests"),
-                 F.approx_count_distinct("ip", rsd).cast("long").alias("approx_ips")))
+def distinct_addresses_daily(log: DataFrame) -> DataFrame:
+    """Requests and distinct client addresses per day and route.
+
+    The distinct count is exact, from two grouped passes: (day, route, ip) first, which collapses
+    repeated hits map-side even for one very busy address, then (day, route). A HyperLogLog sketch
+    would shuffle less only for groups with very many addresses, and it cannot promise a small
+    relative error for groups with only a handful of addresses, where one register collision
+    already costs a sixth of the count.
+    """
+    per_ip = (log.groupBy(F.to_date("ts").alias("day"), "route", "ip")
+              .agg(F.count(F.lit(1)).alias("n")))
+    return (per_ip.groupBy("day", "route")
+            .agg(F.sum("n").cast("long").alias("requests"), F.count(F.lit(1)).cast("long").alias("approx_ips")))
 
 
 # ---- login codes ----------------------------------------------------------------------------------
