@@ -143,13 +143,15 @@ def bulk_create_serial_replay(spark: SparkSession, base_dir: str, out_dir: str |
     listed = items.filter(F.col("list_ok")).select("request_id", "submitted_at", "order_id", "order_ordered_at")
     open_ = F.col("static_reason").isNull() & (F.size("booked_ids") == 0)
     cand = batch.filter(open_ & F.col("time_ok"))
-    c_items = listed.join(cand.select(*replay.BATCH), replay.BATCH, "left_semi").distinct()
-    state = materialize(spark, replay.start_state(cand), "bulk_create_serial_replay", "round-0", base)
-    rounds = 0
-    while state.filter(F.col("state") == F.lit("U")).limit(1).count() > 0:
+    c_items = materialize(spark, listed.join(cand.select(*replay.BATCH), replay.BATCH, "left_semi").distinct(),
+                          "bulk_create_serial_replay", "contested", base)
+    state, rounds = replay.start_state(cand), 0
+    while True:
         rounds += 1
         state = materialize(spark, replay.resolve_round(c_items, state), "bulk_create_serial_replay",
                             f"round-{rounds}", base)
+        if state.filter(F.col("state") == F.lit("U")).limit(1).count() == 0:
+            break
     acc = state.filter(F.col("state") == F.lit("A")).select(*replay.BATCH)
     acc_items = c_items.join(acc, replay.BATCH, "left_semi")
     late = batch.filter(open_ & ~F.col("time_ok")).select(*replay.BATCH)
