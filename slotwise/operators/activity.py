@@ -88,27 +88,29 @@ def code_outcomes(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     An attempt belongs to the segment opened by the rep's last issue before it. Within a segment
     the first attempt that matches or comes after expiry ends the code, and every later attempt
     finds no code. So each attempt needs its segment's issue and the segment's first ending
-    attempt, both found with per-(rep, day) windows, a small per-day carry table and one
+    attempt, both found with per-(rep, hour) windows, a small per-hour carry table and one
     grouped minimum, instead of one ordered pass over each rep's whole history.
     """
-    ev = events.select("event_id", "ts", "rep_id", "kind", "code_ref").withColumn("day", F.to_date("ts"))
+    # Hour buckets split a busy rep's history into many independent window partitions.
+    ev = (events.select("event_id", "ts", "rep_id", "kind", "code_ref")
+          .withColumn("bucket", F.date_trunc("HOUR", "ts")))
     issue = F.when(F.col("kind") == F.lit("issue"),
                    F.struct(F.col("ts").alias("i_ts"), F.col("event_id").alias("i_id"), F.col("code_ref").alias("i_code")))
     ev = ev.withColumn("issue", issue)
-    w_day = (Window.partitionBy("rep_id", "day").orderBy("ts", "event_id")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ev = ev.withColumn("same_day_issue", F.last("issue", ignorenulls=True).over(w_day))
-    # Newest issue of each (rep, day), then the newest one of any earlier day, per (rep, day).
-    daily = (ev.filter(F.col("issue").isNotNull()).groupBy("rep_id", "day")
-             .agg(F.max_by("issue", F.struct("ts", "event_id")).alias("last_issue")))
-    days = ev.filter(F.col("kind") == F.lit("attempt")).select("rep_id", "day").distinct()
-    carry_in = (days.withColumn("last_issue", F.lit(None).cast(daily.schema["last_issue"].dataType))
-                .unionByName(daily).groupBy("rep_id", "day").agg(F.max("last_issue").alias("last_issue")))
-    w_rep = Window.partitionBy("rep_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = carry_in.select("rep_id", "day", F.last("last_issue", ignorenulls=True).over(w_rep).alias("prev_issue"))
+    w_bucket = (Window.partitionBy("rep_id", "bucket").orderBy("ts", "event_id")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ev = ev.withColumn("bucket_issue", F.last("issue", ignorenulls=True).over(w_bucket))
+    # Newest issue of each (rep, hour), then the newest one of any earlier hour, per (rep, hour).
+    per_bucket = (ev.filter(F.col("issue").isNotNull()).groupBy("rep_id", "bucket")
+                  .agg(F.max_by("issue", F.struct("ts", "event_id")).alias("last_issue")))
+    buckets = ev.filter(F.col("kind") == F.lit("attempt")).select("rep_id", "bucket").distinct()
+    carry_in = (buckets.withColumn("last_issue", F.lit(None).cast(per_bucket.schema["last_issue"].dataType))
+                .unionByName(per_bucket).groupBy("rep_id", "bucket").agg(F.max("last_issue").alias("last_issue")))
+    w_rep = Window.partitionBy("rep_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = carry_in.select("rep_id", "bucket", F.last("last_issue", ignorenulls=True).over(w_rep).alias("prev_issue"))
     att = (ev.filter(F.col("kind") == F.lit("attempt"))
-           .join(carry, ["rep_id", "day"], "left")
-           .withColumn("cur", F.coalesce(F.col("same_day_issue"), F.col("prev_issue"))))
+           .join(carry, ["rep_id", "bucket"], "left")
+           .withColumn("cur", F.coalesce(F.col("bucket_issue"), F.col("prev_issue"))))
     age_us = F.timestamp_diff("MICROSECOND", F.col("cur.i_ts"), F.col("ts"))
     att = (att.withColumn("expired", age_us > F.lit(policy.code_ttl_seconds * 1_000_000))
            .withColumn("match", F.col("code_ref") == F.col("cur.i_code"))
