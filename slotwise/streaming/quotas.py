@@ -1,10 +1,13 @@
-"""Quota breaches detected continuously from the request log.
+"""Quota breaches detected continuously from the request log with event-time windows.
 
-Each micro-batch adds its rows to the stored counts of the windows still open, advances the
-watermark to (newest time seen - allowed lateness), and reports every window that closed with
-more requests than its quota, once and with its final count. Rows older than the watermark
-belong to windows already reported; they are counted in a separate `dropped` table rather than
-silently changing a reported window. At the end of the input the open windows are closed too.
+Each quota window length gets its own streaming aggregation over clock-aligned tumbling windows,
+with a watermark of (newest event time - allowed lateness): rows logged up to that much later than
+newer rows still count, and a window is emitted once, with its final count, when the watermark
+passes its end (append mode). The aggregations are unioned into one query whose micro-batches are
+written to folders named by batch id, so a retried batch replaces its own output.
+
+A finite log never moves the watermark past its last windows; at the end of the input those
+windows are read from the query's state store and reported the same way.
 """
 
 from __future__ import annotations
@@ -12,22 +15,37 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from slotwise.operators import activity
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
-from slotwise.sources.sinks import publish
-from slotwise.streaming.common import all_versions, latest_before, run_available, stream_source, version_name
+from slotwise.sources.sinks import publish, write_batch_output
+from slotwise.streaming.common import all_versions, run_available, stream_source, version_name
+
+GROUP = ["ip", "route", "limit_per_window", "window_minutes"]
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def event_time(ts: Column) -> Column:
+    """A zoneless time as an instant whose UTC reading is the same wall clock.
+
+    Streaming windows and watermarks need instants, and windows align to the epoch in UTC, so
+    this keeps day windows starting at local midnight whatever the session time zone is.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), ts))
 
-KEYS = ["ip", "route", "limit_per_window", "window_minutes", "window_start"]
-WM_SCHEMA = T.StructType([T.StructField("watermark", T.TimestampNTZType())])
 
+def window_lengths(policy: Policy) -> list[int]:
+    return sorted({m for _, _, m in policy.route_quotas} | {m for _, m in policy.default_quotas})
 
-def _window_end():
-    return F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("window_minutes"), F.lit(0))
+
+def windowed_counts(tagged: DataFrame, minutes: int) -> DataFrame:
+    """Counts per (ip, route, quota, window) for one window length, from the watermarked stream."""
+    rows = tagged.filter(F.col("window_minutes") == F.lit(minutes))
+    return (rows.groupBy(*GROUP, F.window("event_time", f"{minutes} minutes").alias("w"), "window_start")
+            .agg(F.count(F.lit(1)).cast("long").alias("requests")))
 
 
 def quota_breaches_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None,
@@ -35,50 +53,43 @@ def quota_breaches_stream(spark: SparkSession, base_dir: str, state_dir: str | N
                           max_files_per_trigger: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Stream the request log and return every breached window reported so far."""
     state = state_dir or new_run_dir(spark, "quota_breaches_stream")
-    open_dir, wm_dir = os.path.join(state, "open"), os.path.join(state, "watermark")
-    out_dir, drop_dir = os.path.join(state, "breaches"), os.path.join(state, "dropped")
-    lateness = dt.timedelta(minutes=lateness_minutes)
-
-    def watermark_before(batch_id: int | None):
-        p = latest_before(spark, wm_dir, batch_id)
-        return None if p is None else spark.read.parquet(p).first()["watermark"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        wm_prev = watermark_before(batch_id)
-        tagged = activity.request_windows(batch, policy).withColumn("window_end", _window_end())
-        if wm_prev is not None:
-            publish(tagged.filter(F.col("window_end") <= F.lit(wm_prev)).drop("window_end"),
-                    f"{drop_dir}/{version_name(batch_id)}")
-            tagged = tagged.filter(F.col("window_end") > F.lit(wm_prev))
-        counts = activity.window_counts(tagged)
-        prev = latest_before(spark, open_dir, batch_id)
-        if prev is not None:
-            counts = (counts.unionByName(spark.read.parquet(prev)).groupBy(*KEYS)
-                      .agg(F.sum("requests").cast("long").alias("requests")))
-        newest = batch.agg(F.max("ts").alias("t")).first()["t"]
-        candidates = [w for w in (wm_prev, None if newest is None else newest - lateness) if w is not None]
-        wm = max(candidates) if candidates else None
-        counts = counts.withColumn("window_end", _window_end())
-        closed = counts if wm is None else counts.filter(F.col("window_end") <= F.lit(wm))
-        if wm is None:
-            closed = closed.limit(0)
-        publish(activity.breaches(closed.drop("window_end")), f"{out_dir}/{version_name(batch_id)}")
-        still_open = counts if wm is None else counts.filter(F.col("window_end") > F.lit(wm))
-        publish(still_open.drop("window_end"), f"{open_dir}/{version_name(batch_id)}")
-        publish(spark.createDataFrame([(wm,)], WM_SCHEMA), f"{wm_dir}/{version_name(batch_id)}")
-
-    run_available(stream_source(spark, base_dir, "request_log", max_files_per_trigger), handle,
-                  os.path.join(state, "checkpoint"))
-    parts = all_versions(spark, out_dir)
-    if end_of_input:
-        # Close the windows still open: the input has ended. Only the newest flush is current.
-        last = latest_before(spark, open_dir, None)
-        if last is not None:
-            flushed = publish(activity.breaches(spark.read.parquet(last)),
-                              os.path.join(state, "final", os.path.basename(last)))
-            parts.append(flushed)
-    if not parts:
-        empty = activity.breaches(activity.window_counts(activity.request_windows(
-            spark.createDataFrame([], "ip string, route string, ts timestamp_ntz"), policy)))
-        return empty
-    return spark.read.parquet(*parts)
+    out_dir, checkpoint = os.path.join(state, "breaches"), os.path.join(state, "checkpoint")
+    log = stream_source(spark, base_dir, "request_log", max_files_per_trigger)
+    tagged = (activity.request_windows(log, policy)
+              .withColumn("event_time", event_time(F.col("ts")))
+              .withWatermark("event_time", f"{lateness_minutes} minutes"))
+    lengths = window_lengths(policy)
+    parts = [windowed_counts(tagged, m) for m in lengths]
+    counts = parts[0]
+    for p in parts[1:]:
+        counts = counts.unionByName(p)
+    breached = activity.breaches(counts.drop("w"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_output(batch, f"{out_dir}/{version_name(batch_id)}")
+
+    run_available(breached, write, checkpoint)
+    paths = all_versions(spark, out_dir)
+    if end_of_input and paths:
+        # Named after the newest batch, so a later run over more input flushes its own state.
+        final = os.path.join(state, "final", os.path.basename(paths[-1]))
+        paths.append(publish(activity.breaches(_open_windows(spark, checkpoint, len(lengths))), final))
+    if not paths:
+        return activity.breaches(spark.createDataFrame(
+            [], "ip string, route string, limit_per_window int, window_minutes int, window_start timestamp_ntz, "
+                "requests bigint"))
+    return spark.read.parquet(*paths)
+
+
+def _open_windows(spark: SparkSession, checkpoint: str, operators: int) -> DataFrame:
+    """Windows still held in the aggregations' state: the input ended before they closed."""
+    frames = []
+    for op in range(operators):
+        st = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
+        count_field = st.schema["value"].dataType.fieldNames()[0]
+        frames.append(st.select(*[F.col(f"key.{c}").alias(c) for c in GROUP], F.col("key.window_start"),
+                                F.col(f"value.{count_field}").cast("long").alias("requests")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
