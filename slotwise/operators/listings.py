@@ -119,4 +119,5 @@ def paginate(listing: DataFrame, order: list[Column], page: int = 1, size: int =
     totals = total.select("total_rows",
                           F.greatest(F.lit(1), F.ceil(F.col("total_rows") / F.lit(size))).cast("long")
                           .alias("total_pages"))
+    # `totals` is a single-row global aggregate, so this attaches one value to at most `size` rows.
     return ranked.crossJoin(F.broadcast(totals))

@@ -8,7 +8,7 @@ gives the same answer.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,6 @@ class Policy:
     as_of: dt.datetime | None = None
     status_confirmed: str = "CONFIRMADO"
     status_delivered: str = "ENTREGUE"
-    extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **changes) -> "Policy":
         return replace(self, **changes)

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it returns the same rows as DuckDB running that SQL."""
+"""Every job with an expected-result SQL file beside it returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def job(name: str):
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda p: os.path.basename(p)[:-4])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, folder, sql_file):
+def test_matches_expected_sql(spark, folder, sql_file):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     name = os.path.basename(sql_file)[:-4]
     with open(sql_file, encoding="utf-8") as f:
