@@ -9,21 +9,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Keys are built from calendar fields read off the value itself, so a session time zone with
+# daylight-saving gaps never shifts a zoneless time.
+
+
 def day_key(ts: Column) -> Column:
-    return F.date_format(ts, "yyyy-MM-dd")
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d-%02d", F.year(ts), F.month(ts), F.dayofmonth(ts)))
 
 
 def day_label(ts: Column) -> Column:
-    return F.date_format(ts, "dd/MM")
+    return F.when(ts.isNotNull(), F.format_string("%02d/%02d", F.dayofmonth(ts), F.month(ts)))
 
 
 def month_key(ts: Column) -> Column:
-    return F.date_format(ts, "yyyy-MM")
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
 def month_label(ts: Column) -> Column:
     """Abbreviated month and year, such as 'Jan/2026'."""
-    return F.date_format(ts, "MMM/yyyy")
+    return F.date_format(F.to_date(ts), "MMM/yyyy")
 
 
 def month_label_upper(ts: Column) -> Column:

@@ -39,9 +39,20 @@ def minute_of_day(ts: Column) -> Column:
     return F.hour(ts) * 60 + F.minute(ts)
 
 
+def hh_mm(ts: Column) -> Column:
+    """'HH:mm' read straight from the wall clock (no time-zone conversion)."""
+    return F.format_string("%02d:%02d", F.hour(ts), F.minute(ts))
+
+
 def slot_label(ts: Column) -> Column:
     """'08:00h' for a slot time, just 'h' when it is null."""
-    return F.concat_ws("", F.date_format(ts, "HH:mm"), F.lit("h"))
+    return F.concat_ws("", F.when(ts.isNotNull(), hh_mm(ts)), F.lit("h"))
+
+
+def wall_clock_text(ts: Column) -> Column:
+    """'dd/MM/yyyy HH:mm:ss' read straight from the wall clock; null stays null."""
+    return F.when(ts.isNotNull(), F.format_string("%02d/%02d/%04d %02d:%02d:%02d", F.dayofmonth(ts), F.month(ts),
+                                                  F.year(ts), F.hour(ts), F.minute(ts), F.second(ts)))
 
 
 def lead_days(start: Column, end: Column) -> Column:

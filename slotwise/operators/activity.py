@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.functions.times import wall_clock_text
 from slotwise.policy import DEFAULT_POLICY, Policy
 
 SUCCESS_MARK = "SUCESSO"
@@ -167,7 +168,7 @@ def login_notifications(attempts: DataFrame, admin_number: str | None) -> DataFr
     ok = attempts.filter(F.col("success") == F.lit(True))
     if not admin_number:
         ok = ok.limit(0)
-    when_ = F.date_format("ts", "dd/MM/yyyy HH:mm:ss")
+    when_ = wall_clock_text(F.col("ts"))
     phone_text = F.coalesce(F.col("phone"), F.lit("None"))
     message = F.format_string(f"Login RCA - {SUCCESS_MARK}\nNome: %s\nTelefone: %s\nHorario: %s",
                               F.col("rep_name"), phone_text, when_)

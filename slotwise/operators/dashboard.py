@@ -139,7 +139,7 @@ def orders_per_day(orders: DataFrame, policy: Policy = DEFAULT_POLICY, rep_id=No
     o = since_cutoff(orders, policy, rep_id)
     return (o.groupBy(*by, F.to_date("ordered_at").alias("day"))
             .agg(F.count(F.lit(1)).cast("long").alias("orders"))
-            .select(*by, "day", F.date_format("day", "yyyy-MM-dd").alias("day_key"), "orders"))
+            .select(*by, "day", cal.day_key(F.col("day")).alias("day_key"), "orders"))
 
 
 def order_status_counts(orders: DataFrame, schedules: DataFrame, policy: Policy = DEFAULT_POLICY, rep_id=None,

@@ -49,7 +49,7 @@ def series_rows(orders: DataFrame, schedules: DataFrame, reps: DataFrame, as_of:
     parts = [_long(kpis, "kpis", F.lit("kpi"), F.lit("kpi"), ["pending", "confirmed", "active_reps", "delivered_today"])]
 
     per_day = _scoped(o.withColumn("day", F.to_date("ordered_at")), ["day"], [F.count(F.lit(1)).alias("orders")])
-    parts.append(_long(per_day, "orders_per_day", F.date_format("day", "yyyy-MM-dd"), F.date_format("day", "dd/MM"),
+    parts.append(_long(per_day, "orders_per_day", cal.day_key(F.col("day")), cal.day_label(F.col("day")),
                        ["orders"]))
 
     # Scheduling class, order month and week label come from one aggregation over the pairs; the

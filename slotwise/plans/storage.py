@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotwise.functions import calendar as cal
 from slotwise.session import new_run_dir
 from slotwise.sources.sinks import publish
 from slotwise.sources.tables import TABLE_NAMES, read_table
@@ -76,7 +77,7 @@ def table_layout(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     for name, time_col, key in LAYOUT:
         df = read_table(spark, base_dir, name)
         cols = df.columns
-        laid = (df.withColumn("month", F.date_format(time_col, "yyyy-MM"))
+        laid = (df.withColumn("month", cal.month_key(F.col(time_col)))
                 .repartition(buckets, key))
         table = f"{prefix}_{name}"
         (laid.write.mode("overwrite").format("parquet").partitionBy("month")

@@ -356,3 +356,18 @@ def test_schedule_snapshot_fills_empty_scopes(spark, tmp_path):
     assert bia.filter(F.col("series") != "kpis").agg(F.max("value")).first()[0] == 0.0
     ana = rows.filter(F.col("scope_rep_id") == 1)
     assert ana.filter((F.col("series") == "orders_per_day")).count() == 1
+
+
+def test_wall_clock_text_ignores_session_zone(spark, tmp_path):
+    from slotwise.functions import calendar as cal
+    from slotwise.functions.times import slot_label, wall_clock_text
+
+    df = spark.createDataFrame([(D(2026, 3, 8, 2, 30),), (None,)], "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [tuple(r) for r in df.select(slot_label(F.col("t")), wall_clock_text(F.col("t")),
+                                            cal.month_key(F.col("t")), cal.day_label(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [("02:30h", "08/03/2026 02:30:00", "2026-03", "08/03"), ("h", None, None, None)]
