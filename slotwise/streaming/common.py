@@ -52,10 +52,24 @@ def all_versions(spark: SparkSession, folder: str) -> list[str]:
             if n.startswith("v=") and ".staging-" not in n and is_complete(spark, f"{folder}/{n}")]
 
 
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now in micro-batches, then stop (resumes from `checkpoint`)."""
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                  state_partitions: int | None = None) -> None:
+    """Process everything available now in micro-batches, then stop (resumes from `checkpoint`).
+
+    A query with stateful operators fixes its number of state partitions when it first starts
+    (later restarts read it from the checkpoint). `state_partitions` sets it for that first start
+    only; the session's own shuffle setting is restored as soon as the query has started.
+    """
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = (stream.writeStream.foreachBatch(handler)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()

@@ -50,8 +50,13 @@ def windowed_counts(tagged: DataFrame, minutes: int) -> DataFrame:
 
 def quota_breaches_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                           lateness_minutes: int = 15, end_of_input: bool = True,
-                          max_files_per_trigger: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Stream the request log and return every breached window reported so far."""
+                          max_files_per_trigger: int | None = None, state_partitions: int | None = None,
+                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Stream the request log and return every breached window reported so far.
+
+    `state_partitions` (default: the cluster's default parallelism) is the number of partitions of
+    each window aggregation's state, fixed when the query first starts.
+    """
     state = state_dir or new_run_dir(spark, "quota_breaches_stream")
     out_dir, checkpoint = os.path.join(state, "breaches"), os.path.join(state, "checkpoint")
     log = stream_source(spark, base_dir, "request_log", max_files_per_trigger)
@@ -68,7 +73,7 @@ def quota_breaches_stream(spark: SparkSession, base_dir: str, state_dir: str | N
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_output(batch, f"{out_dir}/{version_name(batch_id)}")
 
-    run_available(breached, write, checkpoint)
+    run_available(breached, write, checkpoint, state_partitions or spark.sparkContext.defaultParallelism)
     paths = all_versions(spark, out_dir)
     if end_of_input and paths:
         # Named after the newest batch, so a later run over more input flushes its own state.
