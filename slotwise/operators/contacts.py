@@ -13,9 +13,6 @@ from slotwise.functions import phones
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.sources.sinks import keyed_replace
 
-REASONS_PHONE = ("missing", "no_digits", "too_long", "too_short", "accepted")
-
-
 def shown_phone(c: Column) -> Column:
     """Profile display: null or empty becomes ''; anything else, blanks included, is kept."""
     return F.when(c.isNull() | (c == F.lit("")), F.lit("")).otherwise(c)

@@ -21,8 +21,6 @@ from slotwise.operators.listings import allowed_supervisor
 from slotwise.policy import DEFAULT_POLICY, Policy
 
 DAYPARTS = ["Manhã (6h-12h)", "Tarde (12h-18h)", "Noite (18h-24h)", "Madrugada (0h-6h)"]
-STATUS_CLASSES = ["Pendente", "Entregue", "Agendado", "Outros"]
-TRACKING_CLASSES = ["Entregue", "Em Trânsito", "Aguardando"]
 
 
 def _count_if(cond: Column) -> Column:

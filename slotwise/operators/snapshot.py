@@ -19,7 +19,6 @@ from slotwise.functions.numeric import percent
 from slotwise.operators import dashboard as d
 from slotwise.policy import DEFAULT_POLICY, Policy
 
-SERIES = ("kpis", "orders_per_day", "order_status", "top_reps", "monthly_funnel", "daypart", "weekly_rate")
 COLUMNS = ["scope_rep_id", "series", "item_key", "item_label", "measure", "value"]
 
 # Placeholder items the charts show for an empty series.

@@ -16,9 +16,6 @@ from slotwise.policy import DEFAULT_POLICY, Policy
 
 PAIR = ["load_ref", "order_ref"]
 
-STATUS_COLUMNS = ["load_ref", "order_ref", "delivered_at", "latest_null_time", "latest_registered_at",
-                  "latest_event_id", "latest_event_type", "latest_description"]
-
 
 def newest_key(registered_at: Column, event_id: Column) -> Column:
     """Sort key under which the newest event is the greatest."""

@@ -45,6 +45,7 @@ def request_queue_delay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def create_items(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every item of every create request with its reason and request fields (not stored)."""
     t = Tables(spark, base_dir)
     return rq.create_items(t.schedule_requests, t.sales_orders, t.schedules, policy)
 
