@@ -26,8 +26,9 @@ def parse_minutes(c: Column) -> Column:
     s = trim_blanks(c)
     h = F.regexp_extract(s, _TIME, 1)
     m = F.regexp_extract(s, _TIME, 2)
-    ok = s.rlike(_TIME) & (h.cast("int") <= 23) & (m.cast("int") <= 59)
-    return F.when(ok, h.cast("int") * 60 + m.cast("int"))
+    hour, minute = h.try_cast("int"), m.try_cast("int")
+    ok = s.rlike(_TIME) & (hour <= 23) & (minute <= 59)
+    return F.when(ok, hour * 60 + minute)
 
 
 def at_minutes(day: Column, minutes: Column) -> Column:

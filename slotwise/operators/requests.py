@@ -56,7 +56,7 @@ def explode_ids(requests: DataFrame) -> DataFrame:
     """One row per listed id (position from 1), or one row at position 0 for a rejected list."""
     tokens = idf.id_tokens(F.col("order_ids"))
     ok = idf.list_ok(tokens)
-    ids = F.when(ok, F.transform(tokens, lambda t: t.cast("bigint"))).otherwise(
+    ids = F.when(ok, F.transform(tokens, lambda t: t.try_cast("bigint"))).otherwise(
         F.array(F.lit(None).cast("bigint")))
     return (requests.withColumn("list_ok", ok)
             .select("*", F.posexplode(ids).alias("__pos", "order_id"))
