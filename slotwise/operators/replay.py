@@ -2,7 +2,8 @@
 
 A batch that passes every check that does not depend on other batches is accepted exactly when no
 earlier accepted batch booked one of its orders. That is a greedy choice in submission order,
-resolved here in rounds: per order, the earliest batch that is not yet rejected "owns" it; an
+resolved here in rounds over the batches that share an order with another one (all others are
+accepted at once): per order, the earliest batch that is not yet rejected "owns" it; an
 undecided batch owning all its orders is accepted, and one with an order owned by an accepted
 batch is rejected. The earliest undecided batch is always decided, so the rounds end, and in
 practice after as many rounds as the longest chain of overlapping batches. Each round is a grouped
@@ -18,6 +19,14 @@ from pyspark.sql import functions as F
 BATCH = ["request_id", "submitted_at"]
 
 
+def contested(items: DataFrame) -> DataFrame:
+    """Items of candidate batches that share at least one order with another candidate batch."""
+    shared = (items.groupBy("order_id").agg(F.count(F.lit(1)).alias("__n"))
+              .filter(F.col("__n") > 1).select("order_id"))
+    batches = items.join(shared, "order_id", "left_semi").select(*BATCH).distinct()
+    return items.join(batches, BATCH, "left_semi")
+
+
 def start_state(candidates: DataFrame) -> DataFrame:
     return candidates.select(*BATCH, F.lit("U").alias("state"))
 

@@ -144,17 +144,20 @@ def bulk_create_serial_replay(spark: SparkSession, base_dir: str, out_dir: str |
     listed = items.filter(F.col("list_ok")).select("request_id", "submitted_at", "order_id", "order_ordered_at")
     open_ = F.col("static_reason").isNull() & (F.size("booked_ids") == 0)
     cand = batch.filter(open_ & F.col("time_ok"))
-    c_items = materialize(spark, listed.join(cand.select(*replay.BATCH), replay.BATCH, "left_semi").distinct(),
-                          "bulk_create_serial_replay", "contested", base)
-    state, rounds = replay.start_state(cand), 0
-    while True:
+    cand_items = materialize(spark, listed.join(cand.select(*replay.BATCH), replay.BATCH, "left_semi").distinct(),
+                             "bulk_create_serial_replay", "candidate_items", base)
+    # Only candidates sharing an order with another candidate need the rounds; the rest are accepted.
+    c_items = materialize(spark, replay.contested(cand_items), "bulk_create_serial_replay", "contested_items", base)
+    state = replay.start_state(c_items.select(*replay.BATCH).distinct())
+    rounds = 0
+    while state.filter(F.col("state") == F.lit("U")).limit(1).count() > 0:
         rounds += 1
         state = materialize(spark, replay.resolve_round(c_items, state), "bulk_create_serial_replay",
                             f"round-{rounds}", base)
-        if state.filter(F.col("state") == F.lit("U")).limit(1).count() == 0:
-            break
+    uncontested = cand.select(*replay.BATCH).join(state.select(*replay.BATCH), replay.BATCH, "left_anti")
+    state = state.unionByName(uncontested.withColumn("state", F.lit("A")))
     acc = state.filter(F.col("state") == F.lit("A")).select(*replay.BATCH)
-    acc_items = c_items.join(acc, replay.BATCH, "left_semi")
+    acc_items = cand_items.join(acc, replay.BATCH, "left_semi")
     late = batch.filter(open_ & ~F.col("time_ok")).select(*replay.BATCH)
     earlier = replay.booked_by_earlier(listed.join(late, replay.BATCH, "left_semi"), acc_items)
     written = acc_items.groupBy("request_id").agg(F.array_sort(F.collect_set("order_id")).alias("written"))
