@@ -1,78 +1,143 @@
 """Login-code attempts judged continuously from the code log, in event-time order.
 
-Events may be logged up to an hour late, so each micro-batch judges only the events at or before
-the watermark (newest time seen minus the lateness) and keeps the rest pending. The rep's code
-still usable after the judged events is carried to the next batch as a seed issue row, so the
-batch judge (`code_outcomes`) continues exactly where the previous batch stopped.
+Events may be logged up to an hour late. The stream is grouped by rep with
+`applyInPandasWithState`: each rep's state holds its current code (if any) and the events not yet
+judged. An event is judged once the watermark (newest event time seen minus the lateness) has
+passed it, since no earlier-stamped event can still arrive; events are then replayed in
+(ts, event_id) order through the code rules and their outcomes emitted once, in append mode.
+An event-time timeout wakes a rep up when the watermark passes its oldest waiting event.
+
+At the end of a finite log the events still waiting are read back from the query's state store
+and judged by the batch rules (`code_outcomes`), seeded with each rep's current code.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotwise.operators import activity
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
-from slotwise.sources.sinks import publish
-from slotwise.sources.tables import SCHEMAS
-from slotwise.streaming.common import all_versions, latest_before, run_available, stream_source, version_name
+from slotwise.sources.sinks import publish, write_batch_output
+from slotwise.streaming.common import all_versions, run_available, stream_source, version_name
+from slotwise.streaming.quotas import event_time
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("has_code", T.BooleanType()),
+    T.StructField("code_ref", T.StringType()),
+    T.StructField("issue_us", T.LongType()),
+    T.StructField("issue_id", T.LongType()),
+    T.StructField("wait_id", T.ArrayType(T.LongType())),
+    T.StructField("wait_us", T.ArrayType(T.LongType())),
+    T.StructField("wait_kind", T.ArrayType(T.StringType())),
+    T.StructField("wait_code", T.ArrayType(T.StringType())),
+])
+OUT_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("rep_id", T.LongType()),
+    T.StructField("us", T.LongType()), T.StructField("outcome", T.StringType()),
+])
+RESULT_SCHEMA = "event_id bigint, rep_id bigint, ts timestamp_ntz, outcome string"
+
+
+def wall_micros(ts: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), ts)
+
+
+def from_wall_micros(us: Column) -> Column:
+    return F.lit(_EPOCH) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (us / F.lit(1_000_000)).cast("decimal(18,6)"))
 
-WM_SCHEMA = T.StructType([T.StructField("watermark", T.TimestampNTZType())])
-COLS = [f.name for f in SCHEMAS["code_events"].fields]
-OUT_SCHEMA = "event_id bigint, rep_id bigint, ts timestamp_ntz, outcome string"
+
+def judge_rep(ttl_seconds: int):
+    """The per-rep state function: buffer events, judge those the watermark has passed, in order."""
+    ttl_us = ttl_seconds * 1_000_000
+
+    def judge(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rep = int(key[0])
+        if state.exists:
+            has_code, code, issue_us, issue_id, w_id, w_us, w_kind, w_code = state.get
+            waiting = list(zip(w_us, w_id, w_kind, w_code))
+        else:
+            has_code, code, issue_us, issue_id, waiting = False, None, None, None, []
+        for f in frames:
+            waiting += list(zip(f["us"].tolist(), f["event_id"].tolist(), f["kind"].tolist(), f["code_ref"].tolist()))
+        horizon = state.getCurrentWatermarkMs() * 1000
+        ready = sorted(e for e in waiting if e[0] < horizon)
+        later = [e for e in waiting if e[0] >= horizon]
+        out = []
+        for us, eid, kind, ref in ready:
+            if kind == "issue":
+                has_code, code, issue_us, issue_id = True, ref, us, eid
+            elif kind == "attempt":
+                if not has_code:
+                    out.append((eid, rep, us, "no_code"))
+                elif us - issue_us > ttl_us:
+                    out.append((eid, rep, us, "expired"))
+                    has_code = False
+                elif ref != code:
+                    out.append((eid, rep, us, "mismatch"))
+                else:
+                    out.append((eid, rep, us, "accepted"))
+                    has_code = False
+        if has_code or later:
+            state.update((has_code, code, issue_us, issue_id, [e[1] for e in later], [e[0] for e in later],
+                          [e[2] for e in later], [e[3] for e in later]))
+            if later:
+                state.setTimeoutTimestamp(min(e[0] for e in later) // 1000 + 1)
+        else:
+            state.remove()
+        yield pd.DataFrame(out, columns=["event_id", "rep_id", "us", "outcome"]).astype(
+            {"event_id": "int64", "rep_id": "int64", "us": "int64"})
+
+    return judge
 
 
 def login_code_audit_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                             lateness_minutes: int = 60, end_of_input: bool = True,
-                            max_files_per_trigger: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                            max_files_per_trigger: int | None = None, state_partitions: int | None = None,
+                            policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Stream the code log, judging each attempt once; returns every outcome emitted so far."""
     state = state_dir or new_run_dir(spark, "login_code_audit_stream")
-    pending_dir, codes_dir = os.path.join(state, "pending"), os.path.join(state, "codes")
-    wm_dir, out_dir = os.path.join(state, "watermark"), os.path.join(state, "outcomes")
-    lateness = dt.timedelta(minutes=lateness_minutes)
-    empty = spark.createDataFrame([], SCHEMAS["code_events"])
-
-    def previous(folder: str, batch_id: int | None) -> DataFrame:
-        p = latest_before(spark, folder, batch_id)
-        return empty if p is None else spark.read.parquet(p).select(*COLS)
-
-    def judge(events: DataFrame, seeds: DataFrame, tag: str) -> None:
-        both = seeds.unionByName(events)
-        outcomes = publish(activity.code_outcomes(both, policy), f"{out_dir}/{tag}")
-        publish(activity.live_codes(both, spark.read.parquet(outcomes)).select(*COLS), f"{codes_dir}/{tag}")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        p = latest_before(spark, wm_dir, batch_id)
-        wm_prev = None if p is None else spark.read.parquet(p).first()["watermark"]
-        events = previous(pending_dir, batch_id).unionByName(batch.select(*COLS))
-        newest = batch.agg(F.max("ts").alias("t")).first()["t"]
-        marks = [w for w in (wm_prev, None if newest is None else newest - lateness) if w is not None]
-        wm = max(marks) if marks else None
-        ready = events.limit(0) if wm is None else events.filter(F.col("ts") <= F.lit(wm))
-        rest = events if wm is None else events.filter(F.col("ts") > F.lit(wm))
-        tag = version_name(batch_id)
-        judge(ready, previous(codes_dir, batch_id), tag)
-        publish(rest, f"{pending_dir}/{tag}")
-        publish(spark.createDataFrame([(wm,)], WM_SCHEMA), f"{wm_dir}/{tag}")
-
-    run_available(stream_source(spark, base_dir, "code_events", max_files_per_trigger), handle,
-                  os.path.join(state, "checkpoint"))
-    parts = all_versions(spark, out_dir)
-    if end_of_input:
-        # The log has ended: judge what is still pending, seeded by the newest live codes.
-        last = latest_before(spark, pending_dir, None)
-        if last is not None:
-            final_tag = os.path.basename(last)
-            flush_dir = os.path.join(state, "final")
-            seeds = previous(codes_dir, None)
-            outcomes = publish(activity.code_outcomes(seeds.unionByName(spark.read.parquet(last).select(*COLS)),
-                                                      policy), f"{flush_dir}/{final_tag}")
-            parts.append(outcomes)
-    if not parts:
-        return spark.createDataFrame([], OUT_SCHEMA)
-    return spark.read.parquet(*parts)
+    out_dir, checkpoint = os.path.join(state, "outcomes"), os.path.join(state, "checkpoint")
+    log = (stream_source(spark, base_dir, "code_events", max_files_per_trigger)
+           .select("event_id", "rep_id", "kind", "code_ref", wall_micros(F.col("ts")).alias("us"),
+                   event_time(F.col("ts")).alias("event_time"))
+           .withWatermark("event_time", f"{lateness_minutes} minutes"))
+    judged = (log.groupBy("rep_id")
+              .applyInPandasWithState(judge_rep(policy.code_ttl_seconds), OUT_SCHEMA, STATE_SCHEMA, "append",
+                                      "EventTimeTimeout"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_output(batch.select("event_id", "rep_id", from_wall_micros(F.col("us")).alias("ts"), "outcome"),
+                           f"{out_dir}/{version_name(batch_id)}")
+
+    run_available(judged, write, checkpoint, state_partitions or spark.sparkContext.defaultParallelism)
+    paths = all_versions(spark, out_dir)
+    if end_of_input and paths:
+        final = os.path.join(state, "final", os.path.basename(paths[-1]))
+        paths.append(publish(activity.code_outcomes(_waiting_events(spark, checkpoint), policy), final))
+    if not paths:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    return spark.read.parquet(*paths)
+
+
+def _waiting_events(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Each rep's current code as an issue row, plus its events still waiting, from the state store."""
+    st = spark.read.format("statestore").load(checkpoint).select(
+        F.col("key.rep_id").alias("rep_id"), F.col("value.groupState").alias("s"))
+    seeds = (st.filter(F.col("s.has_code"))
+             .select(F.col("s.issue_id").alias("event_id"), from_wall_micros(F.col("s.issue_us")).alias("ts"),
+                     "rep_id", F.lit("issue").alias("kind"), F.col("s.code_ref").alias("code_ref")))
+    waiting = (st.select("rep_id", F.arrays_zip("s.wait_id", "s.wait_us", "s.wait_kind", "s.wait_code").alias("w"))
+               .select("rep_id", F.inline("w"))
+               .select(F.col("wait_id").alias("event_id"), from_wall_micros(F.col("wait_us")).alias("ts"), "rep_id",
+                       F.col("wait_kind").alias("kind"), F.col("wait_code").alias("code_ref")))
+    return seeds.unionByName(waiting)
