@@ -1,10 +1,11 @@
 """Create requests drained from a stream, each judged once even when delivered twice.
 
 An offline queue re-sends requests whose acknowledgement was lost, so the same request_id can
-arrive again in a later micro-batch or after a restart. Each micro-batch drops ids already judged
-(in its own rows or in earlier batches' verdicts), judges the rest with the same rules as the
-batch job against the starting schedules plus the bookings earlier batches appended, and writes
-its verdicts and bookings to folders named by its batch id.
+arrive again in a later micro-batch or after a restart. The stream drops repeated request ids with
+Spark's streaming de-duplication, whose seen-id state is checkpointed with the query; each
+micro-batch then judges its new requests with the same rules as the batch job against the starting
+schedules plus the bookings earlier batches appended, and writes its verdicts and bookings to
+folders named by its batch id.
 """
 
 from __future__ import annotations
@@ -29,18 +30,14 @@ def _before(spark: SparkSession, folder: str, batch_id: int) -> list[str]:
 
 
 def queued_request_ingest(spark: SparkSession, base_dir: str, state_dir: str | None = None,
-                          max_files_per_trigger: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                          max_files_per_trigger: int | None = None, state_partitions: int | None = None,
+                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Judge create requests arriving as a stream; returns every verdict written so far."""
     state = state_dir or new_run_dir(spark, "queued_request_ingest")
     verdict_dir, booking_dir = os.path.join(state, "verdicts"), os.path.join(state, "bookings")
     t = Tables(spark, base_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        creates = batch.filter(F.col("kind").isin(*rq.CREATE_KINDS))
-        judged = _before(spark, verdict_dir, batch_id)
-        if judged:
-            creates = creates.join(spark.read.parquet(*judged).select("request_id").distinct(), "request_id",
-                                   "left_anti")
+    def handle(creates: DataFrame, batch_id: int) -> None:
         schedules = t.schedules
         added = _before(spark, booking_dir, batch_id)
         if added:
@@ -52,8 +49,11 @@ def queued_request_ingest(spark: SparkSession, base_dir: str, state_dir: str | N
         accepted = spark.read.parquet(stored).filter(F.col("reason") == F.lit("accepted"))
         publish(rq.new_bookings(accepted, policy), f"{booking_dir}/{tag}")
 
-    run_available(stream_source(spark, base_dir, "schedule_requests", max_files_per_trigger), handle,
-                  os.path.join(state, "checkpoint"))
+    requests = (stream_source(spark, base_dir, "schedule_requests", max_files_per_trigger)
+                .filter(F.col("kind").isin(*rq.CREATE_KINDS))
+                .dropDuplicates(["request_id"]))
+    run_available(requests, handle, os.path.join(state, "checkpoint"),
+                  state_partitions or spark.sparkContext.defaultParallelism)
     parts = all_versions(spark, verdict_dir)
     if not parts:
         return spark.createDataFrame([], "request_id bigint, position int, order_id bigint, reason string")
