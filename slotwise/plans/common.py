@@ -23,10 +23,6 @@ def resolve_as_of(tables: Tables, policy: Policy = DEFAULT_POLICY) -> dt.datetim
     return row["t"]
 
 
-def today(as_of: dt.datetime) -> dt.datetime:
-    return dt.datetime(as_of.year, as_of.month, as_of.day)
-
-
 def materialize(spark: SparkSession, df: DataFrame, job: str, name: str, out_dir: str | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write a result to the job's output folder and return it read back, cutting its lineage."""
