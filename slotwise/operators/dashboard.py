@@ -247,6 +247,8 @@ def tracking_class(description: Column) -> Column:
 def tracking_status_share(orders: DataFrame, schedules: DataFrame, events: DataFrame,
                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
     s = dated_schedules(since_cutoff(orders, policy), schedules)
+    # Only pairs of recent bookings matter; drop the other events before finding the newest.
+    events = events.join(tracking.pair_keys(s), tracking.PAIR, "left_semi")
     latest = tracking.latest_event(events).select("load_ref", "order_ref", "description")
     joined = tracking.match_orders(s, latest, "left")
     counts = (joined.groupBy(tracking_class(F.col("description")).alias("status_class"))

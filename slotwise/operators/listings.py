@@ -86,6 +86,10 @@ def confirmed_deliveries(schedules: DataFrame, orders: DataFrame, customers: Dat
     base = (s.select("order_id", "delivery_at", "slot_start", "slot_end", "note")
             .join(o, "order_id", "inner")
             .join(customers.select("customer_id", "customer_name"), "customer_id", "inner"))
+    if any(v is not None for v in (rep_id, order_id, customer_id, date_from, date_to)):
+        # A filtered report needs the status of few pairs: keep only their events before the
+        # aggregate (a broadcast semi join when the selection is small).
+        events = events.join(tracking.pair_keys(base), tracking.PAIR, "left_semi")
     status = tracking.pair_status(events, policy).select("load_ref", "order_ref", "delivered_at",
                                                          "latest_description")
     withstatus = tracking.match_orders(base, status, "left")

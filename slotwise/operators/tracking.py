@@ -86,6 +86,12 @@ def latest_event(events: DataFrame) -> DataFrame:
     return events.groupBy(*PAIR).agg(latest.alias("l")).select(*PAIR, "l.*")
 
 
+def pair_keys(df: DataFrame) -> DataFrame:
+    """The (load_ref, order_ref) text keys of rows carrying load_id and order_id."""
+    return df.select(F.col("load_id").cast("string").alias("load_ref"),
+                     F.col("order_id").cast("string").alias("order_ref"))
+
+
 def match_orders(df: DataFrame, status: DataFrame, how: str = "left") -> DataFrame:
     """Attach pair status to rows carrying order_id and load_id.
 

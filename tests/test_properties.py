@@ -58,3 +58,17 @@ def test_delivered_status_matches_delivered_time(spark, base):
     delivered = tracking.delivered_at(spark, base)
     assert status.filter(F.col("delivery_status") == "ENTREGUE").count() >= delivered.count()
     assert status.filter(F.col("delivered_at").isNotNull()).count() == delivered.count()
+
+
+def test_filtered_report_equals_filtered_full_report(spark, base):
+    import collections
+    import datetime as dt
+
+    from conftest import spark_rows
+
+    lo, hi = dt.date(2026, 2, 1), dt.date(2026, 4, 30)
+    part = reports.confirmed_deliveries(spark, base, date_from=lo, date_to=hi)
+    full = reports.confirmed_deliveries(spark, base).filter(
+        (F.col("delivery_at") >= F.lit(dt.datetime(2026, 2, 1))) & (F.col("delivery_at") <= F.lit(dt.datetime(2026, 4, 30))))
+    assert collections.Counter(spark_rows(part)) == collections.Counter(spark_rows(full))
+    assert part.count() > 0
