@@ -65,13 +65,12 @@ def pending_orders(orders: DataFrame, customers: DataFrame, schedules: DataFrame
             .select(*PENDING_COLUMNS))
 
 
-def confirmed_deliveries(schedules: DataFrame, orders: DataFrame, customers: DataFrame, events: DataFrame,
-                         policy: Policy = DEFAULT_POLICY, rep_id=None, order_id=None, customer_id=None,
-                         date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
-    """Dated bookings of existing orders and customers, with slot labels and tracking status.
+def confirmed_base(schedules: DataFrame, orders: DataFrame, customers: DataFrame, rep_id=None, order_id=None,
+                   customer_id=None, date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
+    """Dated bookings of existing orders and customers, before tracking status is attached.
 
     `date_to` compares with midnight at the start of that day, so later bookings on it drop out.
-    Repeated schedule rows give repeated report rows.
+    Repeated schedule rows give repeated rows.
     """
     s = schedules.filter(F.col("delivery_at").isNotNull())
     if date_from is not None:
@@ -83,24 +82,42 @@ def confirmed_deliveries(schedules: DataFrame, orders: DataFrame, customers: Dat
     o = order_filters(orders.select("order_id", "rep_order_id", "customer_id", "rep_id", "ordered_at",
                                     "invoice_no", "load_id"),
                       rep_id=rep_id, order_id=order_id, customer_id=customer_id)
-    base = (s.select("order_id", "delivery_at", "slot_start", "slot_end", "note")
+    return (s.select("order_id", "delivery_at", "slot_start", "slot_end", "note")
             .join(o, "order_id", "inner")
             .join(customers.select("customer_id", "customer_name"), "customer_id", "inner"))
-    if any(v is not None for v in (rep_id, order_id, customer_id, date_from, date_to)):
-        # A filtered report needs the status of few pairs: keep only their events before the
-        # aggregate (a broadcast semi join when the selection is small).
+
+
+def with_tracking_status(base: DataFrame, events: DataFrame, policy: Policy = DEFAULT_POLICY,
+                         only_listed_pairs: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Report columns of `base` rows with slot labels and their tracking status.
+
+    With `only_listed_pairs`, events are first cut to the pairs of `base` (a broadcast semi join
+    when `base` is small, such as one page), so the aggregate never sees the rest of the feed.
+    """
+    if only_listed_pairs:
         events = events.join(tracking.pair_keys(base), tracking.PAIR, "left_semi")
     status = tracking.pair_status(events, policy).select("load_ref", "order_ref", "delivered_at",
                                                          "latest_description")
     withstatus = tracking.match_orders(base, status, "left")
     return withstatus.select(
-        "rep_order_id", "order_id", "customer_name", "ordered_at", "invoice_no", "load_id", "delivery_at", "note",
+        *keep, "rep_order_id", "order_id", "customer_name", "ordered_at", "invoice_no", "load_id", "delivery_at",
+        "note",
         slot_label(F.col("slot_start")).alias("slot_start_label"),
         slot_label(F.col("slot_end")).alias("slot_end_label"),
         tracking.delivery_status(F.col("delivered_at"), F.col("latest_description"), policy)
         .alias("delivery_status"))
 
 
+def confirmed_deliveries(schedules: DataFrame, orders: DataFrame, customers: DataFrame, events: DataFrame,
+                         policy: Policy = DEFAULT_POLICY, rep_id=None, order_id=None, customer_id=None,
+                         date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
+    """Dated bookings of existing orders and customers, with slot labels and tracking status."""
+    base = confirmed_base(schedules, orders, customers, rep_id=rep_id, order_id=order_id,
+                          customer_id=customer_id, date_from=date_from, date_to=date_to)
+    filtered = any(v is not None for v in (rep_id, order_id, customer_id, date_from, date_to))
+    return with_tracking_status(base, events, policy, only_listed_pairs=filtered)
+
+
 def page_size(size: int | None, policy: Policy = DEFAULT_POLICY) -> int:
     return size if size in policy.page_sizes else policy.page_sizes[0]
 

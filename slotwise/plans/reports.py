@@ -28,9 +28,16 @@ def confirmed_deliveries(spark: SparkSession, base_dir: str, policy: Policy = DE
 
 def confirmed_deliveries_page(spark: SparkSession, base_dir: str, page: int = 1, size: int = 25,
                               policy: Policy = DEFAULT_POLICY, **filters) -> DataFrame:
-    """One page of the confirmed-deliveries report, newest planned date first, with totals."""
-    report = confirmed_deliveries(spark, base_dir, policy, **filters)
-    out = listings.paginate(report, [F.desc("delivery_at"), F.desc("order_id")], page, size, policy)
+    """One page of the confirmed-deliveries report, newest planned date first, with totals.
+
+    Status never changes the order or the count, so the page is cut from the bookings first and
+    only its few (load, order) pairs are looked up in the tracking feed.
+    """
+    t = Tables(spark, base_dir)
+    base = listings.confirmed_base(t.schedules, t.sales_orders, t.customers, **filters)
+    rows = listings.paginate(base, [F.desc("delivery_at"), F.desc("order_id")], page, size, policy)
+    out = listings.with_tracking_status(rows, t.tracking_events, policy, only_listed_pairs=True,
+                                        keep=("total_rows", "total_pages"))
     return out.select("order_id", "rep_order_id", "customer_name", "ordered_at", "invoice_no", "load_id",
                       "delivery_at", "note", "slot_start_label", "slot_end_label", "delivery_status",
                       "total_rows", "total_pages")
