@@ -47,6 +47,9 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
     spark = df.sparkSession
     if is_complete(spark, path):
         return path
+    if path_exists(spark, path):
+        # Not written by this function (it only ever renames finished folders into place).
+        raise IOError(f"{path} exists but is not a complete snapshot; refusing to write over it")
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("overwrite").format(fmt)
     for k, v in (options or {}).items():

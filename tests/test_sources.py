@@ -77,3 +77,24 @@ def test_source_ingest_counts_and_restart(spark, tmp_path):
     again = {r.table_name: (r.rows_read, r.rows_written, r.rows_repeated) for r in
              storage.source_ingest(spark, base, out_dir=out).collect()}
     assert again == first
+
+
+def test_restart_ignores_an_unfinished_staging_folder(spark, tmp_path):
+    t = dt.datetime(2026, 3, 2)
+    base = write_tables(spark, str(tmp_path / "t"), customers=[(1, "A"), (1, "A")],
+                        phone_changes=[(1, 1, None, t)])
+    out = tmp_path / "o"
+    # An interrupted earlier run left only a staging folder behind.
+    (out / "customers.staging-dead").mkdir(parents=True)
+    (out / "customers.staging-dead" / "part-0.parquet").write_bytes(b"not parquet")
+    got = {r.table_name: r.rows_written for r in storage.source_ingest(spark, base, out_dir=str(out)).collect()}
+    assert got["customers"] == 1
+    assert spark.read.parquet(str(out / "customers")).count() == 1
+
+
+def test_publish_refuses_a_foreign_folder(spark, tmp_path):
+    target = tmp_path / "snap"
+    target.mkdir()
+    (target / "other.txt").write_text("x")
+    with pytest.raises(IOError):
+        publish(spark.range(3), str(target))
