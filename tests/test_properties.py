@@ -72,3 +72,22 @@ def test_filtered_report_equals_filtered_full_report(spark, base):
         (F.col("delivery_at") >= F.lit(dt.datetime(2026, 2, 1))) & (F.col("delivery_at") <= F.lit(dt.datetime(2026, 4, 30))))
     assert collections.Counter(spark_rows(part)) == collections.Counter(spark_rows(full))
     assert part.count() > 0
+
+
+def test_status_upsert_is_independent_of_split_and_idempotent(spark, base, tmp_path):
+    import collections
+
+    from conftest import spark_rows
+    from slotwise.sources.tables import read_table
+    from slotwise.streaming import tracking_status
+
+    ids = read_table(spark, base, "tracking_events").agg(F.min("event_id"), F.max("event_id")).first()
+    results = [collections.Counter(spark_rows(tracking_status.delivery_status_upsert(
+        spark, base, split_event_id=split, out_dir=str(tmp_path / f"s{i}"))))
+        for i, split in enumerate((ids[0] - 1, ids[0] + (ids[1] - ids[0]) // 3, ids[1]))]
+    assert results[0] == results[1] == results[2]
+    events = read_table(spark, base, "tracking_events")
+    stored = spark.read.parquet(str(tmp_path / "s1" / "v=000000000001"))
+    late = events.filter(F.col("event_id") > ids[0] + (ids[1] - ids[0]) // 3)
+    again = tracking_status.upsert_status(stored, late)
+    assert collections.Counter(spark_rows(again)) == collections.Counter(spark_rows(stored))
