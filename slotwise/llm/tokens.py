@@ -15,8 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Parts kept between batches; the memory of a worker stays bounded by starting anew beyond this.
-CACHED_PARTS = 1_000_000
+# Parts, and words without the punctuation after them, kept between batches; beyond this a worker starts
+# anew, so that its memory stays bounded.
+CACHED_PARTS = 500_000
+CACHED_WORDS = 1_000_000
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _TAIL = ".,;:!?#$%&*|"
 
@@ -69,20 +71,24 @@ class TextEncoder:
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
         """Ids of each part, with the space before it where spaces count."""
         if len(self.parts) > CACHED_PARTS:
-            self.parts, self.words, self.tails = {}, {}, {}
+            self.parts = {}
+        if len(self.words) > CACHED_WORDS:
+            self.words, self.tails = {}, {}
         known, words = self.parts, self.words
+        found = list(map(known.get, parts))
         new = []
-        for part in parts:
-            if part not in known:
+        for i, ids in enumerate(found):
+            if ids is None:
+                part = parts[i]
                 stem = part.rstrip(_TAIL)
                 # Punctuation after a letter or digit always starts a word of its own.
                 size = len(stem) if stem and stem[-1].isalnum() else len(part)
-                stem = part[:size]
-                new.append((part, stem.lower() if self.folds_case and stem.isascii() else stem, part[size:]))
-        self._encode_new({w for _, w, _ in new} - words.keys())
-        for part, word, tail in new:
-            known[part] = words[word] + self._tail(tail) if tail else words[word]
-        return [known[part] for part in parts]
+                word = part[:size].lower() if self.folds_case and part.isascii() else part[:size]
+                new.append((i, part, word, part[size:]))
+        self._encode_new({w for _, _, w, _ in new if w not in words})
+        for i, part, word, tail in new:
+            found[i] = known[part] = words[word] + self._tail(tail) if tail else words[word]
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and per text the position of its first id (one more entry at the end)."""
