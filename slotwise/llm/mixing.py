@@ -6,7 +6,8 @@ x at rate min(cap, exp(tilt * x / mean size)), with one tilt per source. Newton
 sizes of all sources solve the convex dual. Rates then become whole copies: what a rate has beyond a
 whole number counts as a copy for the documents that come first in a hashed order, as many as the source
 still needs, and a few single documents are exchanged for a closer fit. All that is decided is a handful
-of numbers per source, so documents themselves are never shuffled.
+of numbers per source, so documents themselves are never shuffled. Those numbers are written after each
+step: Spark then knows their size and sends them to the documents as long as they are few.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.common import stored
-from slotwise.session import work_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 NEWTON_STEPS = 40
@@ -74,9 +74,9 @@ def _solve_tilts(sizes: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
     """Newton steps on all sources at once; a step that leaves the known bracket is replaced by halving it."""
     counts = stored(sizes.filter("size > 0").groupBy("source_key", "size").agg(F.count("*").alias("n")), "sizes")
     top = F.coalesce(F.log(F.lit(float(cap))) * F.col("mean") / F.col("least"), F.lit(0.0))
-    state = (targets.withColumn("tilt", F.when(F.col("target") >= cap * F.col("source_size"), top).otherwise(0.0))
+    state = stored(targets.withColumn("tilt", F.when(F.col("target") >= cap * F.col("source_size"), top).otherwise(0.0))
              .withColumn("low", F.lit(-700.0) * F.coalesce(F.col("mean") / F.col("least"), F.lit(1.0))).withColumn("high", top)
-             .withColumn("gap", F.lit(math.inf)).checkpoint())
+             .withColumn("gap", F.lit(math.inf)), "tilts")
     words, rate = F.col("n") * F.col("size"), _rate(cap)
     for _ in range(NEWTON_STEPS):
         moments = (counts.join(state.select("source_key", "tilt", "mean"), "source_key").groupBy("source_key").agg(
@@ -88,9 +88,9 @@ def _solve_tilts(sizes: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
         high = F.when(gap > 0, F.col("tilt")).otherwise(F.col("high"))
         step = F.col("tilt") - gap / F.when(F.col("slope") > 0, F.col("slope"))
         inside = F.when((step > low) & (step < high), step).otherwise((low + high) / 2)
-        state = (state.join(moments, "source_key", "left").select(
+        state = stored(state.join(moments, "source_key", "left").select(
             *targets.columns, F.when(settled, F.col("tilt")).otherwise(inside).alias("tilt"),
-            low.alias("low"), high.alias("high"), F.when(settled, 0.0).otherwise(F.abs(gap)).alias("gap")).checkpoint())
+            low.alias("low"), high.alias("high"), F.when(settled, 0.0).otherwise(F.abs(gap)).alias("gap")), "tilts")
         if not state.agg(F.max("gap")).first()[0]:
             break
     # Rounded, so that the order in which tasks add up does not show in later decisions.
@@ -117,9 +117,9 @@ def _fill(sizes: DataFrame, sources: DataFrame, cap: float) -> DataFrame:
     rated = sizes.join(sources.select("source_key", "tilt", "mean"), "source_key").withColumn("rate", _rate(cap))
     whole = rated.groupBy("source_key").agg(F.sum(F.floor("rate") * F.col("size")).alias("whole"))
     line = rated.select("source_key", "size", _place().alias("place")).filter("place is not null")
-    state = (sources.join(whole, "source_key", "left")
+    state = stored(sources.join(whole, "source_key", "left")
              .withColumn("need", F.col("target") - F.coalesce("whole", F.lit(0))).drop("whole")
-             .withColumn("turn", F.lit(0).cast("long")).checkpoint())
+             .withColumn("turn", F.lit(0).cast("long")), "turns")
     for digit in reversed(range(_DIGITS)):
         low = digit * _DIGIT
         sums = (line.join(state.select("source_key", "turn"), "source_key")
@@ -128,9 +128,9 @@ def _fill(sizes: DataFrame, sources: DataFrame, cap: float) -> DataFrame:
         upto = F.sum("words").over(Window.partitionBy("source_key").orderBy("at"))
         passed = (sums.withColumn("upto", upto).join(state.select("source_key", "need"), "source_key").filter("upto <= need")
                   .groupBy("source_key").agg(F.max("upto").alias("used"), F.max("at").alias("last")))
-        state = (state.join(passed, "source_key", "left")
+        state = stored(state.join(passed, "source_key", "left")
                  .withColumn("turn", F.coalesce(F.shiftleft(F.col("last") + 1, low), F.col("turn")))
-                 .withColumn("need", F.col("need") - F.coalesce("used", F.lit(0))).drop("used", "last").checkpoint())
+                 .withColumn("need", F.col("need") - F.coalesce("used", F.lit(0))).drop("used", "last"), "turns")
     return state.drop("need")
 
 
@@ -140,7 +140,6 @@ def balance_sources(sizes: DataFrame, weights: list[float], share: float, cap: i
     `apply_mix` turns them into copies. Sources with equal names are one source, null is a source of its
     own, and sources without words have target 0. Rows that repeat a doc_id get equal numbers of copies.
     """
-    work_root(sizes.sparkSession)
     sizes = stored(_keyed(sizes), "sizes")
     sources = _fill(sizes, _solve_tilts(sizes, source_targets(sizes, weights, share, cap), cap), cap)
     none = F.array().cast("array<long>")
@@ -153,9 +152,9 @@ def balance_sources(sizes: DataFrame, weights: list[float], share: float, cap: i
         best = (mixed.join(gaps, "source_key").filter(room & (F.col("size") > 0) & (off < F.abs("gap")) & F.col("doc_id").isNotNull())
                 .groupBy("source_key").agg(F.min(F.struct(off.alias("off"), "doc_id", "gap")).alias("best")))
         put = lambda name, sign: F.when(sign, F.array_append(name, F.col("best.doc_id"))).otherwise(F.col(name))
-        sources = (sources.join(best, "source_key", "left")
+        sources = stored(sources.join(best, "source_key", "left")
                    .withColumns({"added": put("added", F.col("best.gap") > 0), "dropped": put("dropped", F.col("best.gap") < 0)})
-                   .drop("best").checkpoint())
+                   .drop("best"), "turns")
     return sources
 
 
