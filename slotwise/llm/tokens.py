@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 # Parts, and words without the punctuation after them, kept between batches; beyond this a worker starts
 # anew, so that its memory stays bounded.
-CACHED_PARTS = 500_000
-CACHED_WORDS = 1_000_000
+CACHED_PARTS = 400_000
+CACHED_WORDS = 800_000
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _TAIL = ".,;:!?#$%&*|"
 
@@ -101,17 +101,19 @@ class TextEncoder:
         split = pc.split_pattern(texts, " ")
         offsets = np.asarray(split.offsets, np.int64)
         coded = split.flatten().dictionary_encode()
-        index = np.array(coded.indices, np.int64)
+        index = np.array(coded.indices, np.int32)
         encoded = self._encode_parts(coded.dictionary.to_pylist())
         if self.spaced:  # the first part of a text has no space before it
             first = offsets[:-1]
             firsts = coded.dictionary.take(pa.array(index[first])).to_pylist()
             index[first] = len(encoded) + np.arange(len(first))
             encoded += [self._packed(self._ids(whole.get(i, part))) for i, part in enumerate(firsts)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.width
+        sizes = np.fromiter(map(len, encoded), np.int32, len(encoded)) // self.width
         pool = np.frombuffer(b"".join(encoded), f"<u{self.width}")
-        begins = np.cumsum(sizes) - sizes
+        begins = np.cumsum(sizes, dtype=np.int32) - sizes
         n = sizes[index]
         ends = np.concatenate(([0], np.cumsum(n)))
-        ids = pool[np.arange(ends[-1]) + np.repeat(begins[index] - ends[:-1], n)]
+        at = np.repeat(begins[index] - ends[:-1].astype(np.int32), n)
+        at += np.arange(len(at), dtype=np.int32)
+        ids = pool[at]
         return ids, ends[offsets]

@@ -56,7 +56,7 @@ class Texts:
 
     def hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Hashes of the byte ranges [first, last), equal for equal bytes wherever they stand."""
-        size = 1 << max(22, len(self.data).bit_length())
+        size = 1 << max(20, len(self.data).bit_length())
         power, inverse = _powers(size)
         if self._sums is None:
             terms = _BYTE_CODES[self.data] * power[:len(self.data)]
