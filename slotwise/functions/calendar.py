@@ -43,6 +43,11 @@ def week_label(ts: Column) -> Column:
     return F.concat(F.lit("Semana "), F.lpad(week_no(ts).cast("string"), 2, "0"))
 
 
+def week_label_of(day: dt.date) -> str:
+    """The week label of one known day."""
+    return f"Semana {(day.timetuple().tm_yday - 1) // 7 + 1:02d}"
+
+
 def months_back(t: dt.datetime, months: int) -> dt.datetime:
     """`t` moved back whole calendar months, time kept; month ends map to month ends."""
     y, m = divmod(t.year * 12 + (t.month - 1) - months, 12)

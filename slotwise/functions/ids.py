@@ -16,10 +16,10 @@ def id_tokens(c: Column) -> Column:
 def list_ok(tokens: Column) -> Column:
     """At least one token, and every token made only of ASCII digits that fit a bigint."""
     return (F.size(tokens) > 0) & F.forall(
-        tokens, lambda t: t.rlike("^[0-9]+$") & t.try_cast("bigint").isNotNull())
+        tokens, lambda t: t.rlike(r"\A[0-9]+\z") & t.try_cast("bigint").isNotNull())
 
 
 def single_id(c: Column) -> Column:
     """The one decimal id of a single-order request (blanks around it allowed), else null."""
     s = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"\A[0-9]+\z"), s.try_cast("bigint"))

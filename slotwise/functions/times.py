@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def wall_clock(t: dt.date) -> Column:
+    """A date (at midnight) or zoneless time as a literal that no machine's or session's time zone can shift."""
+    return F.lit(t.isoformat()).cast("timestamp_ntz")
+
+
 # Four-digit year, one- or two-digit month and day.
 _DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 # H:MM or HH:MM.

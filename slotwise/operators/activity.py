@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.times import wall_clock_text
 from slotwise.policy import DEFAULT_POLICY, Policy
 
-SUCCESS_MARK = "SUCESSO"
+
 
 
 # ---- request quotas -------------------------------------------------------------------------------
@@ -169,8 +169,7 @@ def login_notifications(attempts: DataFrame, admin_number: str | None) -> DataFr
     if not admin_number:
         ok = ok.limit(0)
     when_ = wall_clock_text(F.col("ts"))
-    phone_text = F.coalesce(F.col("phone"), F.lit("None"))
-    message = F.format_string(f"Login RCA - {SUCCESS_MARK}\nNome: %s\nTelefone: %s\nHorario: %s",
-                              F.col("rep_name"), phone_text, when_)
+    reached = F.coalesce(F.concat(F.lit("tel. "), F.col("phone")), F.lit("sem telefone"))
+    message = F.concat(F.col("rep_name"), F.lit(" entrou com sucesso em "), when_, F.lit(" ("), reached, F.lit(")"))
     return ok.select("event_id", F.lit(admin_number or "").alias("recipient"), "rep_name", "phone",
                      when_.alias("attempt_time"), message.alias("message"))

@@ -79,7 +79,7 @@ def employee_lookup(employees: DataFrame, logins: DataFrame) -> DataFrame:
     e = employees.filter((F.col("has_credential") == F.lit(True)) & (F.col("employment_state") == F.lit("A"))
                          & F.col("nickname").isNotNull())
     e = e.select(F.upper("nickname").alias("__key"), "employee_id", "nickname")
-    matched = logins.join(F.broadcast(e), F.upper(F.col("login")) == F.col("__key"), "inner")
+    matched = logins.join(e, F.upper(F.col("login")) == F.col("__key"), "inner")
     return (matched.groupBy("login")
             .agg(F.min(F.struct("employee_id", "nickname")).alias("m"))
             .select("login", F.col("m.employee_id").alias("employee_id"), F.col("m.nickname").alias("nickname")))
@@ -87,9 +87,9 @@ def employee_lookup(employees: DataFrame, logins: DataFrame) -> DataFrame:
 
 def audit_actor(requests: DataFrame, reps: DataFrame, employees: DataFrame) -> DataFrame:
     """Who made each request: rep name (non-admins), else employee nickname, else the raw login."""
-    r = F.broadcast(reps.select(F.col("rep_id").cast("string").alias("__rep_key"), "rep_name"))
-    e = F.broadcast(employees.filter(F.col("nickname").isNotNull())
-                    .select(F.col("employee_id").cast("string").alias("__emp_key"), "nickname"))
+    r = reps.select(F.col("rep_id").cast("string").alias("__rep_key"), "rep_name")
+    e = (employees.filter(F.col("nickname").isNotNull())
+         .select(F.col("employee_id").cast("string").alias("__emp_key"), "nickname"))
     q = requests.select("request_id", "actor", "is_admin")
     q = q.join(r, (F.col("actor") == F.col("__rep_key")) & ~F.col("is_admin"), "left")
     q = q.join(e, F.col("actor") == F.col("__emp_key"), "left")
@@ -117,7 +117,7 @@ def phone_verdicts(changes: DataFrame, reps: DataFrame, rule: str = "lenient",
     if rule == "strict":
         reason = reason.when(n < policy.min_phone_digits, F.lit("too_short"))
     reason = reason.otherwise(F.lit("accepted"))
-    known = F.broadcast(reps.select("rep_id", F.lit(True).alias("__known")))
+    known = reps.select("rep_id", F.lit(True).alias("__known"))
     return (changes.join(known, "rep_id", "left")
             .select("request_id", "rep_id", reason.alias("reason"), "submitted_at",
                     F.when(reason == F.lit("accepted"), phones.ascii_digits(p)).alias("stored_phone"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions import calendar as cal
 from slotwise.functions.numeric import percent, round_half_up
-from slotwise.functions.times import lead_days
+from slotwise.functions.times import lead_days, wall_clock
 from slotwise.operators import tracking
 from slotwise.operators.listings import allowed_supervisor
 from slotwise.policy import DEFAULT_POLICY, Policy
@@ -32,7 +32,7 @@ def _scoped(orders: DataFrame, rep_id) -> DataFrame:
 
 
 def since_cutoff(orders: DataFrame, policy: Policy, rep_id=None) -> DataFrame:
-    return _scoped(orders.filter(F.col("ordered_at") >= F.lit(policy.cutoff)), rep_id)
+    return _scoped(orders.filter(F.col("ordered_at") >= wall_clock(policy.cutoff)), rep_id)
 
 
 def orders_with_schedule(orders: DataFrame, schedules: DataFrame) -> DataFrame:
@@ -53,11 +53,14 @@ def dated_schedules(orders: DataFrame, schedules: DataFrame) -> DataFrame:
             .join(orders.select("order_id", "rep_id", "ordered_at", "load_id"), "order_id", "inner"))
 
 
+STATUS_CLASSES = ("Pendente", "Entregue", "Agendado", "Outros")
+
+
 def status_class(policy: Policy = DEFAULT_POLICY) -> Column:
-    return (F.when(~F.col("has_schedule"), F.lit("Pendente"))
-            .when(F.col("status") == F.lit(policy.status_delivered), F.lit("Entregue"))
-            .when(F.col("delivery_at").isNotNull(), F.lit("Agendado"))
-            .otherwise(F.lit("Outros")))
+    return (F.when(~F.col("has_schedule"), F.lit(STATUS_CLASSES[0]))
+            .when(F.col("status") == F.lit(policy.status_delivered), F.lit(STATUS_CLASSES[1]))
+            .when(F.col("delivery_at").isNotNull(), F.lit(STATUS_CLASSES[2]))
+            .otherwise(F.lit(STATUS_CLASSES[3])))
 
 
 def daypart(hour: Column) -> Column:
@@ -80,10 +83,10 @@ def kpi_counts(orders: DataFrame, schedules: DataFrame, reps: DataFrame, as_of:
            .agg(_count_if(~F.col("has_schedule")).alias("pending"),
                 _count_if(F.col("status") == F.lit(policy.status_confirmed)).alias("confirmed"),
                 _count_if((F.col("status") == F.lit(policy.status_delivered))
-                          & (F.col("delivery_at") >= F.lit(day0)) & (F.col("delivery_at") < F.lit(day1)))
+                          & (F.col("delivery_at") >= wall_clock(day0)) & (F.col("delivery_at") < wall_clock(day1)))
                 .alias("delivered_today"),
                 F.grouping_id().alias("g")))
-    rep_rows = (F.broadcast(reps.select("rep_id", "terminated_on"))
+    rep_rows = (reps.select("rep_id", "terminated_on")
                 .join(per.filter(F.col("g") == 0).drop("g"), "rep_id", "left")
                 .select("rep_id",
                         F.coalesce("pending", F.lit(0)).cast("long").alias("pending"),
@@ -107,15 +110,15 @@ def panel_counts(orders: DataFrame, schedules: DataFrame, reps: DataFrame, as_of
     day0 = dt.datetime(as_of.year, as_of.month, as_of.day)
     day1 = day0 + dt.timedelta(days=1)
     dayn = day0 + dt.timedelta(days=policy.upcoming_days)
-    o = orders.filter((F.col("ordered_at") >= F.lit(policy.cutoff)) & allowed_supervisor(policy))
-    s = (schedules.filter((F.col("delivery_at") >= F.lit(day0)) & (F.col("delivery_at") <= F.lit(dayn)))
+    o = orders.filter((F.col("ordered_at") >= wall_clock(policy.cutoff)) & allowed_supervisor(policy))
+    s = (schedules.filter((F.col("delivery_at") >= wall_clock(day0)) & (F.col("delivery_at") <= wall_clock(dayn)))
          .select("order_id", "delivery_at")
          .join(o.select("order_id", "rep_id"), "order_id", "inner"))
     per = (s.rollup("rep_id")
-           .agg(_count_if(F.col("delivery_at") < F.lit(day1)).alias("scheduled_today"),
+           .agg(_count_if(F.col("delivery_at") < wall_clock(day1)).alias("scheduled_today"),
                 F.count(F.lit(1)).cast("long").alias("scheduled_next_days"),
                 F.grouping_id().alias("g")))
-    rep_rows = (F.broadcast(reps.select("rep_id"))
+    rep_rows = (reps.select("rep_id")
                 .join(per.filter(F.col("g") == 0).drop("g"), "rep_id", "left")
                 .select("rep_id", F.coalesce("scheduled_today", F.lit(0)).cast("long").alias("scheduled_today"),
                         F.coalesce("scheduled_next_days", F.lit(0)).cast("long").alias("scheduled_next_days")))
@@ -174,7 +177,7 @@ def schedules_per_rep(orders: DataFrame, schedules: DataFrame, reps: DataFrame,
     """Dated schedules per exact rep name; namesakes merge and terminated reps count."""
     by = by or []
     s = dated_schedules(since_cutoff(orders, policy, rep_id), schedules)
-    return (s.join(F.broadcast(reps.select("rep_id", "rep_name")), "rep_id", "inner")
+    return (s.join(reps.select("rep_id", "rep_name"), "rep_id", "inner")
             .groupBy(*by, "rep_name").agg(F.count(F.lit(1)).cast("long").alias("schedules")))
 
 
@@ -212,7 +215,7 @@ def daypart_counts(orders: DataFrame, schedules: DataFrame, as_of: dt.datetime,
                    rep_id=None, by: list[str] | None = None) -> DataFrame:
     by = by or []
     start = as_of - dt.timedelta(days=policy.daypart_days)
-    s = (schedules.filter(F.col("slot_start").isNotNull() & (F.col("delivery_at") >= F.lit(start)))
+    s = (schedules.filter(F.col("slot_start").isNotNull() & (F.col("delivery_at") >= wall_clock(start)))
          .select("order_id", "slot_start"))
     o = since_cutoff(orders, policy, rep_id).select("order_id", "rep_id")
     return (s.join(o, "order_id", "inner")
@@ -232,7 +235,7 @@ def weekly_scheduling_rate(orders: DataFrame, schedules: DataFrame, policy: Poli
 
 def recent_schedule_trend(schedules: DataFrame, as_of: dt.datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     start = cal.months_back(as_of, policy.trend_months)
-    s = schedules.filter(F.col("delivery_at").isNotNull() & (F.col("order_date_copy") >= F.lit(start)))
+    s = schedules.filter(F.col("delivery_at").isNotNull() & (F.col("order_date_copy") >= wall_clock(start)))
     return (s.groupBy(cal.month_key(F.col("order_date_copy")).alias("month_key"))
             .agg(F.min("order_date_copy").alias("__any"), F.count(F.lit(1)).cast("long").alias("schedules"))
             .select("month_key", cal.month_label_upper(F.col("__any")).alias("month_label"), "schedules"))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.functions.times import wall_clock
 from slotwise.functions import calendar as cal
 from slotwise.functions.numeric import percent
 from slotwise.operators import tracking
@@ -32,7 +33,7 @@ def order_delivery(orders: DataFrame, events: DataFrame, policy: Policy = DEFAUL
 
 def rep_delivery_scorecard(orders: DataFrame, schedules: DataFrame, events: DataFrame,
                            policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    o = orders.filter(F.col("ordered_at") >= F.lit(policy.cutoff)).select("order_id", "rep_id", "load_id")
+    o = orders.filter(F.col("ordered_at") >= wall_clock(policy.cutoff)).select("order_id", "rep_id", "load_id")
     o = order_delivery(o, events, policy).join(schedule_flags(schedules), "order_id", "left")
     scheduled = F.coalesce(F.col("any_dated"), F.lit(False))
     agg = (o.groupBy("rep_id")
@@ -92,7 +93,7 @@ def overdue_deliveries(orders: DataFrame, schedules: DataFrame, events: DataFram
                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
     today = dt.date(as_of.year, as_of.month, as_of.day)
     s = (schedules.filter(F.col("delivery_at").isNotNull()
-                          & (F.col("delivery_at") < F.lit(dt.datetime(today.year, today.month, today.day)))
+                          & (F.col("delivery_at") < wall_clock(dt.date(today.year, today.month, today.day)))
                           & ~F.coalesce(F.col("status") == F.lit(policy.status_delivered), F.lit(False)))
          .select("order_id", "delivery_at")
          .join(orders.select("order_id", "rep_id", "customer_id", "load_id"), "order_id", "inner"))

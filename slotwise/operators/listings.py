@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.times import slot_label
+from slotwise.functions.times import slot_label, wall_clock
 from slotwise.operators import tracking
 from slotwise.policy import DEFAULT_POLICY, Policy
 
@@ -44,7 +44,7 @@ def order_filters(orders: DataFrame, rep_id=None, order_id=None, customer_id=Non
         orders = orders.filter(F.col("customer_id") == F.lit(customer_id))
     if day is not None:
         lo, hi = _day_bounds(day)
-        orders = orders.filter((F.col("ordered_at") >= F.lit(lo)) & (F.col("ordered_at") < F.lit(hi)))
+        orders = orders.filter((F.col("ordered_at") >= wall_clock(lo)) & (F.col("ordered_at") < wall_clock(hi)))
     return orders
 
 
@@ -58,7 +58,7 @@ def pending_orders(orders: DataFrame, customers: DataFrame, schedules: DataFrame
                    customer_id=None) -> DataFrame:
     """Unscheduled orders since the cutoff with a known customer and an allowed supervisor."""
     o = order_filters(
-        orders.filter((F.col("ordered_at") >= F.lit(policy.cutoff)) & allowed_supervisor(policy)),
+        orders.filter((F.col("ordered_at") >= wall_clock(policy.cutoff)) & allowed_supervisor(policy)),
         rep_id=rep_id, order_id=order_id, customer_id=customer_id, day=day)
     o = unscheduled(o, schedules)
     return (o.join(customers.select("customer_id", "customer_name"), "customer_id", "inner")
@@ -74,9 +74,9 @@ def confirmed_base(schedules: DataFrame, orders: DataFrame, customers: DataFrame
     """
     s = schedules.filter(F.col("delivery_at").isNotNull())
     if date_from is not None:
-        s = s.filter(F.col("delivery_at") >= F.lit(dt.datetime(date_from.year, date_from.month, date_from.day)))
+        s = s.filter(F.col("delivery_at") >= wall_clock(dt.date(date_from.year, date_from.month, date_from.day)))
     if date_to is not None:
-        s = s.filter(F.col("delivery_at") <= F.lit(dt.datetime(date_to.year, date_to.month, date_to.day)))
+        s = s.filter(F.col("delivery_at") <= wall_clock(dt.date(date_to.year, date_to.month, date_to.day)))
     if order_id is not None:
         s = s.filter(F.col("order_id") == F.lit(order_id))
     o = order_filters(orders.select("order_id", "rep_order_id", "customer_id", "rep_id", "ordered_at",

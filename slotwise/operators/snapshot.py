@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.functions.times import wall_clock
 from slotwise.functions import calendar as cal
 from slotwise.functions.numeric import percent
 from slotwise.operators import dashboard as d
@@ -21,10 +22,8 @@ from slotwise.policy import DEFAULT_POLICY, Policy
 
 COLUMNS = ["scope_rep_id", "series", "item_key", "item_label", "measure", "value"]
 
-# Placeholder items the charts show for an empty series.
-EMPTY_STATUS = ("Entregue", "Em Trânsito", "Pendente")
-EMPTY_REP = "Sem dados"
-EMPTY_WEEKS = ("Semana 1", "Semana 2", "Semana 3", "Semana 4")
+# Stands in for a name where a ranking is empty.
+NO_REP = "-"
 
 
 def _scoped(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
@@ -75,14 +74,14 @@ def series_rows(orders: DataFrame, schedules: DataFrame, reps: DataFrame, as_of:
     parts.append(_long(weekly, "weekly_rate", F.col("week_label"), F.col("week_label"),
                        ["orders", "scheduled", "rate_pct"]))
 
-    names = dated.join(F.broadcast(reps.select("rep_id", "rep_name")), "rep_id")
+    names = dated.join(reps.select("rep_id", "rep_name"), "rep_id")
     per_name = _scoped(names, ["rep_name"], [F.count(F.lit(1)).alias("schedules")])
     w = Window.partitionBy("scope_rep_id").orderBy(F.desc("schedules"), F.asc("rep_name"))
     top = per_name.withColumn("rank_no", F.row_number().over(w)).filter(F.col("rank_no") <= policy.top_reps)
     parts.append(_long(top, "top_reps", F.col("rank_no"), F.col("rep_name"), ["schedules"]))
 
     start = as_of - dt.timedelta(days=policy.daypart_days)
-    recent = (schedules.filter(F.col("slot_start").isNotNull() & (F.col("delivery_at") >= F.lit(start)))
+    recent = (schedules.filter(F.col("slot_start").isNotNull() & (F.col("delivery_at") >= wall_clock(start)))
               .select("order_id", "slot_start").join(o.select("order_id", "rep_id"), "order_id"))
     parts.append(_long(_scoped(recent.withColumn("daypart", d.daypart(F.hour("slot_start"))), ["daypart"],
                                [F.count(F.lit(1)).alias("schedules")]),
@@ -99,14 +98,15 @@ def placeholders(as_of: dt.datetime, policy: Policy = DEFAULT_POLICY) -> dict[st
     today = dt.date(as_of.year, as_of.month, as_of.day)
     days = [today - dt.timedelta(days=i) for i in range(29, -1, -1)]
     months = [cal.months_back(dt.datetime(today.year, today.month, 1), i) for i in range(5, -1, -1)]
+    weeks = list(dict.fromkeys(cal.week_label_of(today - dt.timedelta(weeks=i)) for i in range(3, -1, -1)))
     return {
         "orders_per_day": [(x.isoformat(), x.strftime("%d/%m"), "orders") for x in days],
-        "order_status": [(s, s, "n") for s in EMPTY_STATUS],
-        "top_reps": [("1", EMPTY_REP, "schedules")],
+        "order_status": [(s, s, "n") for s in d.STATUS_CLASSES],
+        "top_reps": [("1", NO_REP, "schedules")],
         "daypart": [(p, p, "schedules") for p in d.DAYPARTS],
         "monthly_funnel": [(m.strftime("%Y-%m"), m.strftime("%b/%Y"), k) for m in months
                            for k in ("orders", "scheduled", "delivered")],
-        "weekly_rate": [(w, w, k) for w in EMPTY_WEEKS for k in ("orders", "scheduled", "rate_pct")],
+        "weekly_rate": [(w, w, k) for w in weeks for k in ("orders", "scheduled", "rate_pct")],
     }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slotwise.operators import activity
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import work_root
-from slotwise.sources.sinks import is_complete
+from slotwise.sources.sinks import holds_parts, qualified
 from slotwise.sources.tables import Tables
 
 
@@ -48,11 +48,11 @@ def login_notification_outbox(spark: SparkSession, base_dir: str, outbox_dir: st
     folder), so a rerun over the same attempts adds nothing.
     """
     if outbox_dir is None:
-        source = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:16]
+        source = hashlib.sha1(qualified(spark, base_dir).encode("utf-8")).hexdigest()[:16]
         outbox_dir = os.path.join(work_root(spark), "outbox", "login_notifications", source)
     attempts = Tables(spark, base_dir).auth_attempts
     messages = activity.login_notifications(attempts, policy.admin_number)
-    if is_complete(spark, outbox_dir):
+    if holds_parts(spark, outbox_dir):
         sent = spark.read.parquet(outbox_dir).select("event_id", "recipient")
         messages = messages.join(sent, ["event_id", "recipient"], "left_anti")
     messages.write.mode("append").parquet(outbox_dir)

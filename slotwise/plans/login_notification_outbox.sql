@@ -1,5 +1,6 @@
 -- One admin message per successful login, to the default admin number.
-SELECT event_id, '5511900000000' AS recipient, rep_name, phone, strftime(ts, '%d/%m/%Y %H:%M:%S') AS attempt_time,
-       'Login RCA - SUCESSO' || chr(10) || 'Nome: ' || rep_name || chr(10) || 'Telefone: ' || coalesce(phone, 'None')
-       || chr(10) || 'Horario: ' || strftime(ts, '%d/%m/%Y %H:%M:%S') AS message
-FROM auth_attempts WHERE success
+WITH ok AS (SELECT *, strftime(ts, '%d/%m/%Y %H:%M:%S') AS attempt_time FROM auth_attempts WHERE success)
+SELECT event_id, '5511900000000' AS recipient, rep_name, phone, attempt_time,
+       rep_name || ' entrou com sucesso em ' || attempt_time || ' ('
+       || CASE WHEN phone IS NULL THEN 'sem telefone' ELSE 'tel. ' || phone END || ')' AS message
+FROM ok

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import dash_blank
+from slotwise.functions.times import wall_clock
 from slotwise.operators import listings
 from slotwise.plans.common import materialize
 from slotwise.policy import DEFAULT_POLICY, Policy
@@ -73,7 +74,7 @@ def pending_orders_page(spark: SparkSession, base_dir: str, page: int = 1, size:
 def pending_backlog_by_rep(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per rep: how many orders of the pending list wait for a booking, and the oldest and newest."""
     t = Tables(spark, base_dir)
-    o = t.sales_orders.filter((F.col("ordered_at") >= F.lit(policy.cutoff)) & listings.allowed_supervisor(policy))
+    o = t.sales_orders.filter((F.col("ordered_at") >= wall_clock(policy.cutoff)) & listings.allowed_supervisor(policy))
     o = listings.unscheduled(o.select("order_id", "rep_id", "customer_id", "ordered_at"), t.schedules)
     o = o.join(t.customers.select("customer_id"), "customer_id", "left_semi")
     return (o.groupBy("rep_id")

@@ -48,7 +48,7 @@ def source_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
     Snapshots land in `<out_dir>/<table>`; all schemas are checked before anything is written.
     """
     base = out_dir or new_run_dir(spark, "source_ingest")
-    frames = {name: read_table(spark, base_dir, name) for name in tables}
+    frames = {name: read_table(spark, base_dir, name, every_part=True) for name in tables}
 
     def snapshot(name: str) -> tuple[str, int, int, int]:
         df = frames[name]

@@ -34,6 +34,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def holds_parts(spark: SparkSession, path: str) -> bool:
+    """Whether a folder has committed part files, with or without the marker that follows them."""
+    fs, jpath = hadoop_fs(spark, path)
+    return bool(fs.exists(jpath)) and any(s.getPath().getName().startswith("part-") for s in fs.listStatus(jpath))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path, the same from every working directory."""
+    fs, jpath = hadoop_fs(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = hadoop_fs(spark, path)
     if not fs.exists(jpath):
@@ -42,12 +54,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
-            fmt: str = "parquet", options: dict | None = None) -> str:
-    """Write `df` as a complete folder at `path`, or keep an already complete one (safe to rerun)."""
+            fmt: str = "parquet", options: dict | None = None, keep: bool = False) -> str:
+    """Write `df` as a complete folder at `path`.
+
+    An earlier complete folder there gives way: it is kept beside the new one as `<path>.before-<id>`. With
+    `keep` it stays as it is and nothing is written, for retries whose result is known to be the same.
+    """
     spark = df.sparkSession
-    if is_complete(spark, path):
+    replaced = is_complete(spark, path)
+    if replaced and keep:
         return path
-    if path_exists(spark, path):
+    if not replaced and path_exists(spark, path):
         # Not written by this function (it only ever renames finished folders into place).
         raise IOError(f"{path} exists but is not a complete snapshot; refusing to write over it")
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
@@ -62,6 +79,8 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
+    if replaced and not fs.rename(dst, hadoop_fs(spark, f"{path.rstrip('/')}.before-{uuid.uuid4().hex[:8]}")[1]):
+        raise IOError(f"could not set the earlier {path} aside")
     if not fs.rename(src, dst):
         raise IOError(f"could not publish {staging} as {path}")
     return path

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -73,15 +75,9 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def _comparable(dtype: T.DataType) -> T.DataType:
-    # Zoneless Parquet timestamps read as TIMESTAMP when the session does not infer TIMESTAMP_NTZ;
-    # the declared schema then reads them back as zoneless values.
-    return T.TimestampNTZType() if isinstance(dtype, T.TimestampType) else dtype
-
-
 def check_schema(name: str, actual: T.StructType) -> None:
     expected = SCHEMAS[name]
-    got = [(f.name, _comparable(f.dataType)) for f in actual.fields]
+    got = [(f.name, f.dataType) for f in actual.fields]
     want = [(f.name, f.dataType) for f in expected.fields]
     if sorted(got, key=lambda x: x[0]) != sorted(want, key=lambda x: x[0]):
         missing = [c for c in want if c not in got]
@@ -91,10 +87,23 @@ def check_schema(name: str, actual: T.StructType) -> None:
         )
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table, fail on a schema difference, and return its columns in declared order."""
+def read_table(spark: SparkSession, base_dir: str, name: str, every_part: bool = False) -> DataFrame:
+    """Read one table, fail on a schema difference, and return its columns in declared order.
+
+    With `every_part` the types of all part files are compared, not only those of one.
+    """
     path = table_path(base_dir, name)
-    check_schema(name, spark.read.parquet(path).schema)
+    try:
+        found = spark.read.option("mergeSchema", every_part).parquet(path).schema
+    except (PySparkException, Py4JJavaError) as e:
+        if "CANNOT_MERGE" not in str(e):
+            raise
+        raise SchemaMismatch(f"table {name}: its part files differ in their types") from e
+    if spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled") == "false":
+        # Such a session shows zoneless times as zoned ones, so the two can't be told apart.
+        found = T.StructType([T.StructField(f.name, T.TimestampNTZType() if isinstance(f.dataType, T.TimestampType)
+                                            else f.dataType) for f in found])
+    check_schema(name, found)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

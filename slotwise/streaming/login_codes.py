@@ -7,7 +7,7 @@ passed it, since no earlier-stamped event can still arrive; events are then repl
 (ts, event_id) order through the code rules and their outcomes emitted once, in append mode.
 An event-time timeout wakes a rep up when the watermark passes its oldest waiting event.
 
-At the end of a finite log the events still waiting are read back from the query's state store
+When the caller says that the log is closed, the events still waiting are read back from the query's state store
 and judged by the batch rules (`code_outcomes`), seeded with each rep's current code.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotwise.functions.times import wall_clock
 from slotwise.operators import activity
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
@@ -49,11 +50,11 @@ RESULT_SCHEMA = "event_id bigint, rep_id bigint, ts timestamp_ntz, outcome strin
 
 
 def wall_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), ts)
+    return F.timestamp_diff("MICROSECOND", wall_clock(_EPOCH), ts)
 
 
 def from_wall_micros(us: Column) -> Column:
-    return F.lit(_EPOCH) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (us / F.lit(1_000_000)).cast("decimal(18,6)"))
+    return wall_clock(_EPOCH) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (us / F.lit(1_000_000)).cast("decimal(18,6)"))
 
 
 def judge_rep(ttl_seconds: int):
@@ -101,7 +102,7 @@ def judge_rep(ttl_seconds: int):
 
 
 def login_code_audit_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None,
-                            lateness_minutes: int = 60, end_of_input: bool = True,
+                            lateness_minutes: int = 60, log_closed: bool = False,
                             max_files_per_trigger: int | None = None, state_partitions: int | None = None,
                             policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Stream the code log, judging each attempt once; returns every outcome emitted so far."""
@@ -121,14 +122,19 @@ def login_code_audit_stream(spark: SparkSession, base_dir: str, state_dir: str |
 
     run_available(judged, write, checkpoint, state_partitions or spark.sparkContext.defaultParallelism)
     paths = all_versions(spark, out_dir)
-    if end_of_input and paths:
+    if log_closed and paths:
         final = os.path.join(state, "final", os.path.basename(paths[-1]))
-        paths.append(publish(activity.code_outcomes(_waiting_events(spark, checkpoint), policy), final))
+        paths.append(publish(activity.code_outcomes(_waiting_events(spark, checkpoint), policy), final, keep=True))
     if not paths:
         return spark.createDataFrame([], RESULT_SCHEMA)
     return spark.read.parquet(*paths)
 
 
+def closed_log_outcomes(spark: SparkSession, base_dir: str, **options) -> DataFrame:
+    """Run the stream to the end of the log and return the outcome of every attempt in a log that gets no more rows."""
+    return login_code_audit_stream(spark, base_dir, log_closed=True, **options)
+
+
 def _waiting_events(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Each rep's current code as an issue row, plus its events still waiting, from the state store."""
     st = spark.read.format("statestore").load(checkpoint).select(

@@ -6,8 +6,8 @@ newer rows still count, and a window is emitted once, with its final count, when
 passes its end (append mode). The aggregations are unioned into one query whose micro-batches are
 written to folders named by batch id, so a retried batch replaces its own output.
 
-A finite log never moves the watermark past its last windows; at the end of the input those
-windows are read from the query's state store and reported the same way.
+Windows that may still grow are not reported. Only when the caller says that the log is closed are the
+last ones read from the query's state store and reported too.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.functions.times import wall_clock
 from slotwise.operators import activity
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
@@ -34,7 +35,7 @@ def event_time(ts: Column) -> Column:
     Streaming windows and watermarks need instants, and windows align to the epoch in UTC, so
     this keeps day windows starting at local midnight whatever the session time zone is.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), ts))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", wall_clock(_EPOCH), ts))
 
 
 def window_lengths(policy: Policy) -> list[int]:
@@ -49,11 +50,12 @@ def windowed_counts(tagged: DataFrame, minutes: int) -> DataFrame:
 
 
 def quota_breaches_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None,
-                          lateness_minutes: int = 15, end_of_input: bool = True,
+                          lateness_minutes: int = 15, log_closed: bool = False,
                           max_files_per_trigger: int | None = None, state_partitions: int | None = None,
                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Stream the request log and return every breached window reported so far.
 
+    With `log_closed` no more rows may follow, and the windows still open are reported as final.
     `state_partitions` (default: the cluster's default parallelism) is the number of partitions of
     each window aggregation's state, fixed when the query first starts.
     """
@@ -75,10 +77,10 @@ def quota_breaches_stream(spark: SparkSession, base_dir: str, state_dir: str | N
 
     run_available(breached, write, checkpoint, state_partitions or spark.sparkContext.defaultParallelism)
     paths = all_versions(spark, out_dir)
-    if end_of_input and paths:
+    if log_closed and paths:
         # Named after the newest batch, so a later run over more input flushes its own state.
         final = os.path.join(state, "final", os.path.basename(paths[-1]))
-        paths.append(publish(activity.breaches(_open_windows(spark, checkpoint, len(lengths))), final))
+        paths.append(publish(activity.breaches(_open_windows(spark, checkpoint, len(lengths))), final, keep=True))
     if not paths:
         return activity.breaches(spark.createDataFrame(
             [], "ip string, route string, limit_per_window int, window_minutes int, window_start timestamp_ntz, "
@@ -86,6 +88,11 @@ def quota_breaches_stream(spark: SparkSession, base_dir: str, state_dir: str | N
     return spark.read.parquet(*paths)
 
 
+def closed_log_breaches(spark: SparkSession, base_dir: str, **options) -> DataFrame:
+    """Run the stream to the end of the log and return every breached window of a log that gets no more rows."""
+    return quota_breaches_stream(spark, base_dir, log_closed=True, **options)
+
+
 def _open_windows(spark: SparkSession, checkpoint: str, operators: int) -> DataFrame:
     """Windows still held in the aggregations' state: the input ended before they closed."""
     frames = []

@@ -45,9 +45,9 @@ def queued_request_ingest(spark: SparkSession, base_dir: str, state_dir: str | N
         items = rq.create_items(creates, t.sales_orders, schedules, policy)
         tag = version_name(batch_id)
         stored = publish(items.select(*VERDICT_COLUMNS, "submitted_at", "delivery_day", "slot_start_at",
-                                      "slot_end_at", "note", "order_ordered_at"), f"{verdict_dir}/{tag}")
+                                      "slot_end_at", "note", "order_ordered_at"), f"{verdict_dir}/{tag}", keep=True)
         accepted = spark.read.parquet(stored).filter(F.col("reason") == F.lit("accepted"))
-        publish(rq.new_bookings(accepted, policy), f"{booking_dir}/{tag}")
+        publish(rq.new_bookings(accepted, policy), f"{booking_dir}/{tag}", keep=True)
 
     requests = (stream_source(spark, base_dir, "schedule_requests", max_files_per_trigger)
                 .filter(F.col("kind").isin(*rq.CREATE_KINDS))

@@ -63,7 +63,7 @@ def live_delivery_status(spark: SparkSession, base_dir: str, state_dir: str | No
         prev = latest_before(spark, tables, batch_id)
         part = tracking.pair_status(batch, policy)
         merged = part if prev is None else upsert_status(spark.read.parquet(prev), batch, policy)
-        publish(merged, f"{tables}/{version_name(batch_id)}")
+        publish(merged, f"{tables}/{version_name(batch_id)}", keep=True)
 
     run_available(stream_source(spark, base_dir, "tracking_events", max_files_per_trigger), merge_batch,
                   os.path.join(state, "checkpoint"))

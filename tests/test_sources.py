@@ -50,12 +50,14 @@ def test_form_bodies(spark):
     assert out[2].note == "portão azul" and out[2].delivery_date == "2026-3-5"
 
 
-def test_publish_is_whole_and_rerunnable(spark, tmp_path):
+def test_publish_writes_new_rows_and_keeps_on_request(spark, tmp_path):
     path = str(tmp_path / "snap")
     publish(spark.range(5), path)
     assert is_complete(spark, path)
-    publish(spark.range(100), path)
+    publish(spark.range(100), path, keep=True)
     assert spark.read.parquet(path).count() == 5
+    publish(spark.read.parquet(path).union(spark.range(100)), path)
+    assert spark.read.parquet(path).count() == 105
     assert not [d for d in os.listdir(tmp_path) if "staging" in d]
 
 
@@ -77,6 +79,15 @@ def test_source_ingest_counts_and_restart(spark, tmp_path):
     again = {r.table_name: (r.rows_read, r.rows_written, r.rows_repeated) for r in
              storage.source_ingest(spark, base, out_dir=out).collect()}
     assert again == first
+    more = spark.createDataFrame([(3, "B"), (4, "C")], read_table(spark, base, "customers").schema)
+    more.write.mode("append").parquet(os.path.join(base, "customers.parquet"))
+    grown = {r.table_name: (r.rows_read, r.rows_written, r.rows_repeated) for r in
+             storage.source_ingest(spark, base, out_dir=out).collect()}
+    assert grown["customers"] == (7, 5, 2)
+    # A part whose types differ fails the job, and so do zoned times.
+    spark.sql("select 5 as customer_id, 'D' as customer_name").write.mode("append").parquet(os.path.join(base, "customers.parquet"))
+    with pytest.raises(SchemaMismatch):
+        storage.source_ingest(spark, base)
 
 
 def test_restart_ignores_an_unfinished_staging_folder(spark, tmp_path):

@@ -41,20 +41,21 @@ def stream_base(spark, tmp_path, sf_small):
     return str(tmp_path / "data"), sf_small
 
 
-def run_twice(spark, base, src, table, order_col, job, **kw):
+def run_twice(spark, base, src, table, order_col, job, last=None, **kw):
     df = read_table(spark, src, table)
     folder = os.path.join(base, f"{table}.parquet")
     write_in_parts(spark, df, folder, order_col, 4, 0, 2)
-    job(spark, base, max_files_per_trigger=1, **kw)
+    early = job(spark, base, max_files_per_trigger=1, **kw)
+    seen = rows(early)
     write_in_parts(spark, df, folder, order_col, 4, 2, 4)
-    return job(spark, base, max_files_per_trigger=1, **kw)
+    return seen, job(spark, base, max_files_per_trigger=1, **kw, **(last or {}))
 
 
 def test_live_status_restart(spark, stream_base, tmp_path):
     base, src = stream_base
     copy_tables(spark, src, base, {"tracking_events"})
     state = str(tmp_path / "state")
-    out = run_twice(spark, base, src, "tracking_events", "event_id", tracking_status.live_delivery_status,
+    seen, out = run_twice(spark, base, src, "tracking_events", "event_id", tracking_status.live_delivery_status,
                     state_dir=state)
     want = tracking.status_report(tracking.pair_status(read_table(spark, src, "tracking_events")))
     assert rows(out) == rows(want)
@@ -63,23 +64,25 @@ def test_live_status_restart(spark, stream_base, tmp_path):
 def test_quota_stream_restart(spark, stream_base, tmp_path):
     base, src = stream_base
     copy_tables(spark, src, base, {"request_log"})
-    out = run_twice(spark, base, src, "request_log", "event_id", quotas.quota_breaches_stream,
-                    state_dir=str(tmp_path / "state"))
+    seen, out = run_twice(spark, base, src, "request_log", "event_id", quotas.quota_breaches_stream,
+                          {"log_closed": True}, state_dir=str(tmp_path / "state"))
+    assert not seen - rows(out)
     assert rows(out) == rows(activity.quota_breaches(spark, src))
 
 
 def test_login_code_stream_restart(spark, stream_base, tmp_path):
     base, src = stream_base
     copy_tables(spark, src, base, {"code_events"})
-    out = run_twice(spark, base, src, "code_events", "event_id", login_codes.login_code_audit_stream,
-                    state_dir=str(tmp_path / "state"))
+    seen, out = run_twice(spark, base, src, "code_events", "event_id", login_codes.login_code_audit_stream,
+                          {"log_closed": True}, state_dir=str(tmp_path / "state"))
+    assert not seen - rows(out)
     assert rows(out) == rows(activity.login_code_audit(spark, src))
 
 
 def test_request_queue_restart(spark, stream_base, tmp_path):
     base, src = stream_base
     copy_tables(spark, src, base, {"schedule_requests"})
-    out = run_twice(spark, base, src, "schedule_requests", "submitted_at", request_queue.queued_request_ingest,
+    seen, out = run_twice(spark, base, src, "schedule_requests", "submitted_at", request_queue.queued_request_ingest,
                     state_dir=str(tmp_path / "state"))
     want = scheduling.schedule_create_requests(spark, src, out_dir=str(tmp_path / "batch"))
     assert rows(out) == rows(want)
