@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from slotwise.session import new_run_dir
 
 # Text handled at once inside a task; a longer text forms a slice of its own.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -44,3 +44,5 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         held += n
     if start < len(lengths):
         yield batch.slice(start)
+    # A worker lives on after its task; what its buffers held goes back to the machine.
+    pa.default_memory_pool().release_unused()

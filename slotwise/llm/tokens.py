@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 # Parts, and words without the punctuation after them, kept between batches; beyond this a worker starts
 # anew, so that its memory stays bounded.
-CACHED_PARTS = 200_000
-CACHED_WORDS = 500_000
+CACHED_PARTS = 100_000
+CACHED_WORDS = 300_000
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _TAIL = ".,;:!?#$%&*|"
 
