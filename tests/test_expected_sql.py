@@ -13,6 +13,9 @@ from slotwise.streaming import login_codes, quotas, request_queue, tracking_stat
 
 from conftest import assert_same_rows
 
+# Streams whose SQL states the result for a log that gets no more rows.
+CLOSED_LOGS = {"login_code_audit_stream": login_codes.closed_log_outcomes}
+
 MODULES = [reports, dashboard, contacts, tracking, scheduling, activity, storage, tracking_status, quotas,
            login_codes, request_queue]
 ROOT = os.path.dirname(slotwise.__file__)
@@ -21,7 +24,7 @@ SQL_FILES = sorted(glob.glob(os.path.join(ROOT, "plans", "*.sql")) + glob.glob(o
 
 def job(name: str):
     for m in MODULES:
-        fn = getattr(m, name, None)
+        fn = CLOSED_LOGS.get(name) or getattr(m, name, None)
         if callable(fn):
             return fn
     raise LookupError(name)
