@@ -14,8 +14,6 @@ from slotwise.functions.times import wall_clock_text
 from slotwise.policy import DEFAULT_POLICY, Policy
 
 
-
-
 # ---- request quotas -------------------------------------------------------------------------------
 
 
@@ -64,16 +62,12 @@ def quota_breaches(log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
 def distinct_addresses_daily(log: DataFrame) -> DataFrame:
     """Requests and distinct client addresses per day and route.
 
-    The distinct count is exact, from two grouped passes: (day, route, ip) first, which collapses
-    repeated hits map-side even for one very busy address, then (day, route). A HyperLogLog sketch
-    would shuffle less only for groups with very many addresses, and it cannot promise a small
-    relative error for groups with only a handful of addresses, where one register collision
-    already costs a sixth of the count.
+    Addresses are counted with a HyperLogLog sketch of 2^14 registers: exact or nearly so for small groups and
+    within about 2% for large ones, from one shuffle that carries a sketch per group instead of every address.
     """
-    per_ip = (log.groupBy(F.to_date("ts").alias("day"), "route", "ip")
-              .agg(F.count(F.lit(1)).alias("n")))
-    return (per_ip.groupBy("day", "route")
-            .agg(F.sum("n").cast("long").alias("requests"), F.count(F.lit(1)).cast("long").alias("approx_ips")))
+    return (log.groupBy(F.to_date("ts").alias("day"), "route")
+            .agg(F.count(F.lit(1)).cast("long").alias("requests"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("ip", 14)).cast("long").alias("approx_ips")))
 
 
 # ---- login codes ----------------------------------------------------------------------------------
@@ -127,21 +121,6 @@ def code_outcomes(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     return att.select("event_id", "rep_id", "ts", outcome.alias("outcome"))
 
 
-def live_codes(events: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per rep, the issued code still usable after all `events`: its issue time, id and code."""
-    issues = events.filter(F.col("kind") == F.lit("issue"))
-    last = (issues.groupBy("rep_id")
-            .agg(F.max_by(F.struct("ts", "event_id", "code_ref"), F.struct("ts", "event_id")).alias("i")))
-    att = outcomes.join(events.select("event_id", "code_ref"), "event_id")
-    ended = (last.join(att, "rep_id")
-             .filter((F.struct(F.col("ts"), F.col("event_id")) > F.struct(F.col("i.ts"), F.col("i.event_id")))
-                     & F.col("outcome").isin("accepted", "expired"))
-             .select("rep_id").distinct())
-    return (last.join(ended, "rep_id", "left_anti")
-            .select("rep_id", F.col("i.ts").alias("ts"), F.col("i.event_id").alias("event_id"),
-                    F.col("i.code_ref").alias("code_ref"), F.lit("issue").alias("kind")))
-
-
 # ---- login attempts -------------------------------------------------------------------------------
 
 

@@ -1,7 +1,7 @@
 """Reps, employees and phone numbers: lookups, directory search, phone cleaning and updates.
 
-`reps` and `employees` are staff tables whose size is fixed by the business, not by order volume
-(thousands of rows at most), so they are broadcast to the much larger request and change tables.
+Staff tables are usually small enough for Spark to broadcast them to the larger request and change tables; it
+checks their size itself.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from slotwise.functions import phones
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.sources.sinks import keyed_replace
 
+
 def shown_phone(c: Column) -> Column:
     """Profile display: null or empty becomes ''; anything else, blanks included, is kept."""
     return F.when(c.isNull() | (c == F.lit("")), F.lit("")).otherwise(c)

@@ -250,8 +250,6 @@ def tracking_class(description: Column) -> Column:
 def tracking_status_share(orders: DataFrame, schedules: DataFrame, events: DataFrame,
                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
     s = dated_schedules(since_cutoff(orders, policy), schedules)
-    # Only pairs of recent bookings matter; drop the other events before finding the newest.
-    events = events.join(tracking.pair_keys(s), tracking.PAIR, "left_semi")
     latest = tracking.latest_event(events).select("load_ref", "order_ref", "description")
     joined = tracking.match_orders(s, latest, "left")
     counts = (joined.groupBy(tracking_class(F.col("description")).alias("status_class"))
@@ -262,7 +260,10 @@ def tracking_status_share(orders: DataFrame, schedules: DataFrame, events: DataF
 def lead_time_stats(orders: DataFrame, schedules: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     s = dated_schedules(since_cutoff(orders, policy), schedules)
     d = lead_days(F.col("ordered_at"), F.col("delivery_at"))
-    agg = s.agg(F.count(F.lit(1)).cast("long").alias("schedules_counted"), F.avg(d).alias("a"),
+    # Whole microseconds add up to the same average in any order of the rows.
+    micros = F.timestamp_diff("MICROSECOND", F.col("ordered_at"), F.col("delivery_at")).cast("decimal(20,0)")
+    agg = s.agg(F.count(F.lit(1)).cast("long").alias("schedules_counted"),
+                (F.sum(micros).cast("double") / F.count(micros) / F.lit(86_400_000_000.0)).alias("a"),
                 F.stddev_samp(d).alias("sd"))
     return agg.select("schedules_counted",
                       F.coalesce(round_half_up(F.col("a")), F.lit(0.0)).alias("avg_lead_days"),

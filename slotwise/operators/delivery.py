@@ -97,8 +97,6 @@ def overdue_deliveries(orders: DataFrame, schedules: DataFrame, events: DataFram
                           & ~F.coalesce(F.col("status") == F.lit(policy.status_delivered), F.lit(False)))
          .select("order_id", "delivery_at")
          .join(orders.select("order_id", "rep_id", "customer_id", "load_id"), "order_id", "inner"))
-    # Only the pairs of these bookings matter; drop the other events before the aggregate.
-    events = events.join(tracking.pair_keys(s), tracking.PAIR, "left_semi")
     status = tracking.pair_status(events, policy).select("load_ref", "order_ref", "delivered_at",
                                                          "latest_description")
     s = tracking.match_orders(s, status, "left").filter(F.col("delivered_at").isNull())

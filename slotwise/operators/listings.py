@@ -91,8 +91,9 @@ def with_tracking_status(base: DataFrame, events: DataFrame, policy: Policy = DE
                          only_listed_pairs: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Report columns of `base` rows with slot labels and their tracking status.
 
-    With `only_listed_pairs`, events are first cut to the pairs of `base` (a broadcast semi join
-    when `base` is small, such as one page), so the aggregate never sees the rest of the feed.
+    With `only_listed_pairs`, events are first cut to the pairs of `base`, so the aggregate never sees the rest of
+    the feed. That suits a `base` of a few rows, such as one page. Otherwise the feed is aggregated first, which
+    keeps a pair with very many events out of any single task.
     """
     if only_listed_pairs:
         events = events.join(tracking.pair_keys(base), tracking.PAIR, "left_semi")
@@ -114,8 +115,7 @@ def confirmed_deliveries(schedules: DataFrame, orders: DataFrame, customers: Dat
     """Dated bookings of existing orders and customers, with slot labels and tracking status."""
     base = confirmed_base(schedules, orders, customers, rep_id=rep_id, order_id=order_id,
                           customer_id=customer_id, date_from=date_from, date_to=date_to)
-    filtered = any(v is not None for v in (rep_id, order_id, customer_id, date_from, date_to))
-    return with_tracking_status(base, events, policy, only_listed_pairs=filtered)
+    return with_tracking_status(base, events, policy, only_listed_pairs=order_id is not None)
 
 
 def page_size(size: int | None, policy: Policy = DEFAULT_POLICY) -> int:

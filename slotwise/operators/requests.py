@@ -191,8 +191,8 @@ def latest_changes(accepted: DataFrame) -> DataFrame:
             .select("order_id", "v.*"))
 
 
-REQUEST_COLUMNS = ["request_id", "kind", "submitted_at", "is_admin", "order_ids", "note", "list_ok", "field_reason",
-                   "delivery_day", "slot_start_at", "slot_end_at", "time_ok"]
+REQUEST_COLUMNS = ["kind", "submitted_at", "is_admin", "note", "list_ok", "field_reason", "delivery_day",
+                   "slot_start_at", "slot_end_at", "time_ok"]
 
 
 def request_items(requests: DataFrame, orders: DataFrame, schedules: DataFrame, kinds: tuple[str, ...]
@@ -201,20 +201,22 @@ def request_items(requests: DataFrame, orders: DataFrame, schedules: DataFrame,
 
     Every request has at least one item (a rejected list gives one at position 0), so batch-level
     verdicts can be aggregated from the items alone; storing this table once lets several verdicts
-    and writes reuse it.
+    and writes reuse it. Items don't carry their request's id list, whose length they would multiply.
     """
     req = with_fields(unique_requests(requests, kinds))
-    return _attach_orders(explode_ids(req), orders, schedules)
+    return _attach_orders(explode_ids(req).drop("order_ids"), orders, schedules)
 
 
 def _per_batch(items: DataFrame, item_reason: Column, flagged: Column) -> DataFrame:
     """One row per request: its fields, flagged ids (sorted, distinct) and first failing item reason."""
     items = items.withColumn("item_reason", F.when(F.col("list_ok"), item_reason))
-    return (items.groupBy(*REQUEST_COLUMNS)
-            .agg(F.array_sort(F.array_distinct(F.collect_list(
+    return (items.groupBy("request_id")
+            .agg(F.any_value(F.struct(*REQUEST_COLUMNS)).alias("request"),
+                 F.array_sort(F.array_distinct(F.collect_list(
                      F.when(F.col("list_ok") & flagged, F.col("order_id"))))).alias("flagged_ids"),
                  F.min_by("item_reason", F.when(F.col("item_reason").isNotNull(), F.col("position")))
-                 .alias("first_item_reason")))
+                 .alias("first_item_reason"))
+            .select("request_id", "request.*", "flagged_ids", "first_item_reason"))
 
 
 def bulk_edit_verdicts(items: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

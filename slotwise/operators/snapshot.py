@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.times import wall_clock
 from slotwise.functions import calendar as cal
 from slotwise.functions.numeric import percent
+from slotwise.functions.times import wall_clock
 from slotwise.operators import dashboard as d
 from slotwise.policy import DEFAULT_POLICY, Policy
 
@@ -32,10 +32,13 @@ def _scoped(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
     return out.withColumn("scope_rep_id", F.when(F.col("__g") == 0, F.col("rep_id")).cast("long")).drop("__g", "rep_id")
 
 
+def _measures(**values: Column) -> Column:
+    return F.array(*[F.struct(F.lit(m).alias("measure"), v.cast("double").alias("value")) for m, v in values.items()])
+
+
 def _long(df: DataFrame, series: str, key: Column, label: Column, measures: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
     return df.select("scope_rep_id", F.lit(series).alias("series"), key.cast("string").alias("item_key"),
-                     label.cast("string").alias("item_label"), F.inline(pairs))
+                     label.cast("string").alias("item_label"), F.inline(_measures(**{m: F.col(m) for m in measures})))
 
 
 def series_rows(orders: DataFrame, schedules: DataFrame, reps: DataFrame, as_of: dt.datetime,
@@ -50,29 +53,23 @@ def series_rows(orders: DataFrame, schedules: DataFrame, reps: DataFrame, as_of:
     parts.append(_long(per_day, "orders_per_day", cal.day_key(F.col("day")), cal.day_label(F.col("day")),
                        ["orders"]))
 
-    # Scheduling class, order month and week label come from one aggregation over the pairs; the
-    # three series below read the same shuffle (Spark reuses the identical exchange).
-    keyed = (pairs.withColumn("status_class", d.status_class(policy))
-             .withColumn("month_key", cal.month_key(F.col("ordered_at")))
-             .withColumn("week_label", cal.week_label(F.col("ordered_at"))))
-    sets = [[*scope, key] for key in ("status_class", "month_key", "week_label") for scope in (["rep_id"], [])]
-    multi = (keyed.groupingSets(sets, "rep_id", "status_class", "month_key", "week_label")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.count_if(F.col("delivery_at").isNotNull()).alias("scheduled"),
-                  F.count_if(F.col("status") == F.lit(policy.status_delivered)).alias("delivered"),
-                  F.min("ordered_at").alias("__any"),
-                  F.grouping("rep_id").alias("__g"), F.grouping("status_class").alias("__gs"),
-                  F.grouping("month_key").alias("__gm"))
-             .withColumn("scope_rep_id", F.when(F.col("__g") == 0, F.col("rep_id")).cast("long")))
-    status = multi.filter(F.col("__gs") == 0)
-    parts.append(_long(status, "order_status", F.col("status_class"), F.col("status_class"), ["n"]))
-    monthly = multi.filter(F.col("__gm") == 0).withColumnRenamed("n", "orders")
-    parts.append(_long(monthly, "monthly_funnel", F.col("month_key"), cal.month_label(F.col("__any")),
-                       ["orders", "scheduled", "delivered"]))
-    weekly = (multi.filter((F.col("__gs") == 1) & (F.col("__gm") == 1)).withColumnRenamed("n", "orders")
-              .withColumn("rate_pct", percent(F.col("scheduled"), F.col("orders"))))
-    parts.append(_long(weekly, "weekly_rate", F.col("week_label"), F.col("week_label"),
-                       ["orders", "scheduled", "rate_pct"]))
+    # Each pair counts once in three series: by scheduling class, by order month and by week. It becomes one item
+    # for each, so a single aggregation serves them all.
+    keys = {"order_status": d.status_class(policy), "monthly_funnel": cal.month_key(F.col("ordered_at")),
+            "weekly_rate": cal.week_label(F.col("ordered_at"))}
+    items = pairs.select("rep_id", "ordered_at", "delivery_at", "status", F.inline(F.array(*[
+        F.struct(F.lit(series).alias("series"), key.cast("string").alias("item_key")) for series, key in keys.items()])))
+    counts = _scoped(items, ["series", "item_key"], [
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("delivery_at").isNotNull()).alias("scheduled"),
+        F.count_if(F.col("status") == F.lit(policy.status_delivered)).alias("delivered"),
+        F.min("ordered_at").alias("first_at")])
+    rate = percent(F.col("scheduled"), F.col("orders"))
+    measures = (F.when(F.col("series") == "order_status", _measures(n=F.col("orders")))
+                .when(F.col("series") == "monthly_funnel",
+                      _measures(orders=F.col("orders"), scheduled=F.col("scheduled"), delivered=F.col("delivered")))
+                .otherwise(_measures(orders=F.col("orders"), scheduled=F.col("scheduled"), rate_pct=rate)))
+    label = F.when(F.col("series") == "monthly_funnel", cal.month_label(F.col("first_at"))).otherwise(F.col("item_key"))
+    parts.append(counts.select("scope_rep_id", "series", "item_key", label.alias("item_label"), F.inline(measures)))
 
     names = dated.join(reps.select("rep_id", "rep_name"), "rep_id")
     per_name = _scoped(names, ["rep_name"], [F.count(F.lit(1)).alias("schedules")])

@@ -26,8 +26,8 @@ def panel_counters(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_
 
 
 def orders_per_day(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY, rep_id=None) -> DataFrame:
-    """Orders per calendar day since the cutoff."""
-    return d.orders_per_day(Tables(spark, base_dir).sales_orders, policy, rep_id)
+    """Orders per calendar day since the cutoff, oldest day first."""
+    return d.orders_per_day(Tables(spark, base_dir).sales_orders, policy, rep_id).orderBy("day")
 
 
 def orders_with_schedule(spark: SparkSession, base_dir: str) -> DataFrame:

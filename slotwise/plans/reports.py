@@ -31,17 +31,18 @@ def confirmed_deliveries_page(spark: SparkSession, base_dir: str, page: int = 1,
                               policy: Policy = DEFAULT_POLICY, **filters) -> DataFrame:
     """One page of the confirmed-deliveries report, newest planned date first, with totals.
 
-    Status never changes the order or the count, so the page is cut from the bookings first and
+    Status never changes the order or the count, so the page is cut from the bookings and stored first, and
     only its few (load, order) pairs are looked up in the tracking feed.
     """
     t = Tables(spark, base_dir)
     base = listings.confirmed_base(t.schedules, t.sales_orders, t.customers, **filters)
-    rows = listings.paginate(base, [F.desc("delivery_at"), F.desc("order_id")], page, size, policy)
+    newest = [F.desc("delivery_at"), F.desc("order_id")]
+    rows = materialize(spark, listings.paginate(base, newest, page, size, policy), "confirmed_deliveries_page", "page")
     out = listings.with_tracking_status(rows, t.tracking_events, policy, only_listed_pairs=True,
                                         keep=("total_rows", "total_pages"))
     return out.select("order_id", "rep_order_id", "customer_name", "ordered_at", "invoice_no", "load_id",
                       "delivery_at", "note", "slot_start_label", "slot_end_label", "delivery_status",
-                      "total_rows", "total_pages")
+                      "total_rows", "total_pages").orderBy(*newest)
 
 
 def delivery_report_export(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -57,10 +58,11 @@ def delivery_report_export(spark: SparkSession, base_dir: str, out_dir: str | No
 
 def pending_orders(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY, rep_id=None,
                    order_id=None, day: dt.date | None = None, customer_id=None) -> DataFrame:
-    """Unscheduled orders since the cutoff with a known customer and an allowed supervisor."""
+    """Unscheduled orders since the cutoff with a known customer and an allowed supervisor, newest first."""
     t = Tables(spark, base_dir)
-    return listings.pending_orders(t.sales_orders, t.customers, t.schedules, policy, rep_id=rep_id,
-                                   order_id=order_id, day=day, customer_id=customer_id)
+    found = listings.pending_orders(t.sales_orders, t.customers, t.schedules, policy, rep_id=rep_id,
+                                    order_id=order_id, day=day, customer_id=customer_id)
+    return found.orderBy(F.desc("ordered_at"), F.desc("order_id"))
 
 
 def pending_orders_page(spark: SparkSession, base_dir: str, page: int = 1, size: int = 25,

@@ -50,11 +50,17 @@ def create_items(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_PO
     return rq.create_items(t.schedule_requests, t.sales_orders, t.schedules, policy)
 
 
+def add_bookings(spark: SparkSession, base_dir: str, base: str, rows: DataFrame) -> None:
+    """Write new bookings as `schedules_added`, and as `schedules` the table that holds them and all earlier ones."""
+    added = spark.read.parquet(publish(rows, f"{base}/schedules_added"))
+    publish(Tables(spark, base_dir).schedules.unionByName(added), f"{base}/schedules")
+
+
 def schedule_create_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Judge every create item (best effort per item) and append the accepted bookings.
 
-    Writes `verdicts` and `schedules_added` (the new rows, status CONFIRMADO) under the run folder.
+    Writes `verdicts`, `schedules_added` (the new rows, status CONFIRMADO) and `schedules` under the run folder.
     """
     base = out_dir or new_run_dir(spark, "schedule_create_requests")
     items = create_items(spark, base_dir, policy).select(
@@ -62,7 +68,7 @@ def schedule_create_requests(spark: SparkSession, base_dir: str, out_dir: str |
         "order_ordered_at")
     stored = materialize(spark, items, "schedule_create_requests", "verdicts", base)
     accepted = stored.filter(F.col("reason") == F.lit("accepted"))
-    publish(rq.new_bookings(accepted, policy), f"{base}/schedules_added")
+    add_bookings(spark, base_dir, base, rq.new_bookings(accepted, policy))
     return stored.select(*ITEM_COLUMNS)
 
 
@@ -124,7 +130,7 @@ def bulk_create_all_or_nothing(spark: SparkSession, base_dir: str, out_dir: str
                                                 "slot_start_at", "slot_end_at", "note"),
                          "bulk_create_all_or_nothing", "verdicts", base)
     ok = stored.filter(F.col("reason") == F.lit("accepted")).drop("reason", "conflict_ids")
-    publish(rq.new_bookings(s_items.join(ok, "request_id"), policy), f"{base}/schedules_added")
+    add_bookings(spark, base_dir, base, rq.new_bookings(s_items.join(ok, "request_id"), policy))
     return stored.select("request_id", "reason", "conflict_ids")
 
 
@@ -173,5 +179,5 @@ def bulk_create_serial_replay(spark: SparkSession, base_dir: str, out_dir: str |
                  F.coalesce(F.col("written"), F.array().cast("array<bigint>")).alias("written_ids"))
     stored = materialize(spark, v, "bulk_create_serial_replay", "verdicts", base)
     rows = acc_items.join(batch.drop("submitted_at"), "request_id")
-    publish(rq.new_bookings(rows, policy), f"{base}/schedules_added")
+    add_bookings(spark, base_dir, base, rq.new_bookings(rows, policy))
     return stored

@@ -2,7 +2,7 @@
 
 `source_ingest` is the first step of a pipeline: it checks every raw table against its declared
 schema, removes exact repeated rows and publishes each snapshot whole. A snapshot that is already
-complete is kept, so a stopped run can simply be started again with the same output folder.
+complete is set aside for the new one, so a stopped run can simply be started again with the same output folder.
 
 `table_layout` rewrites the three fact tables partitioned by month, so date filters prune whole
 folders, and bucketed and sorted by order key, so joins on the order key can skip the shuffle and
@@ -77,8 +77,10 @@ def table_layout(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     for name, time_col, key in LAYOUT:
         df = read_table(spark, base_dir, name)
         cols = df.columns
+        # Rows meet by month and bucket; adaptive execution splits large groups among tasks and joins small ones.
         laid = (df.withColumn("month", cal.month_key(F.col(time_col)))
-                .repartition(buckets, key))
+                .withColumn("__bucket", F.pmod(F.hash(key), F.lit(buckets)))
+                .hint("rebalance", F.col("month"), F.col("__bucket")).drop("__bucket"))
         table = f"{prefix}_{name}"
         (laid.write.mode("overwrite").format("parquet").partitionBy("month")
          .bucketBy(buckets, key).sortBy(key)

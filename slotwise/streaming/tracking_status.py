@@ -22,12 +22,8 @@ from slotwise.streaming.common import latest_before, run_available, stream_sourc
 
 
 def upsert_status(stored: DataFrame, new_events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Stored status with the pairs touched by `new_events` merged; other pairs pass unchanged."""
-    delta = tracking.pair_status(new_events, policy)
-    keys = delta.select(*tracking.PAIR)
-    untouched = stored.join(keys, tracking.PAIR, "left_anti")
-    touched = tracking.merge_status(stored.join(keys, tracking.PAIR, "left_semi"), delta)
-    return untouched.unionByName(touched)
+    """Stored status with `new_events` merged into their pairs; other pairs pass unchanged."""
+    return tracking.merge_status(stored, tracking.pair_status(new_events, policy))
 
 
 def delivery_status_upsert(spark: SparkSession, base_dir: str, split_event_id: int | None = None,

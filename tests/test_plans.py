@@ -1,4 +1,4 @@
-"""Physical plans: no Python in batch jobs, filters reach the scan, fixed-size staff tables broadcast."""
+"""Physical plans: no Python in batch jobs, filters reach the scan, small staff tables broadcast, feeds aggregated first."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import datetime as dt
 
 import pytest
 
+from slotwise.operators import snapshot
 from slotwise.plans import activity, contacts, dashboard, reports, tracking
 from slotwise.policy import Policy
+from slotwise.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -48,6 +50,28 @@ def test_staff_tables_are_broadcast(spark, sf_small):
     assert text.count("BroadcastExchange") >= 2
 
 
+FEED_JOBS = {"overdue": tracking.overdue_deliveries, "share": dashboard.tracking_status_share,
+             "report of a rep": lambda spark, base: reports.confirmed_deliveries(spark, base, rep_id=7)}
+
+
+@pytest.mark.parametrize("name", FEED_JOBS)
+def test_feed_is_aggregated_before_its_shuffle(spark, sf_small, name):
+    text = plan(FEED_JOBS[name](spark, sf_small))
+    assert "partial_max_by" in text and "LeftSemi" not in text
+
+
+def test_snapshot_counts_three_series_in_one_aggregation(spark, sf_small):
+    tables = [read_table(spark, sf_small, name) for name in ("sales_orders", "schedules", "reps")]
+    text = plan(snapshot.series_rows(*tables, dt.datetime(2026, 6, 30)))
+    assert text.count("partial_min(ordered_at") == 1
+
+
+def test_page_scans_no_more_than_the_report(spark, sf_small):
+    page, report = (plan(job(spark, sf_small)).count("FileScan")
+                    for job in (reports.confirmed_deliveries_page, reports.confirmed_deliveries))
+    assert page <= report
+
+
 def test_pages_are_top_k(spark, sf_small):
     df = reports.pending_orders_page(spark, sf_small, page=3, size=50)
     df.collect()

@@ -9,8 +9,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from slotwise.operators import listings
+from slotwise.operators import requests as rq
 from slotwise.plans import activity, contacts, dashboard, reports, scheduling, tracking
 from slotwise.policy import Policy
+from slotwise.sources.tables import SCHEMAS, Tables
 
 from conftest import write_tables
 
@@ -86,6 +89,47 @@ def test_best_effort_items_and_bookings(spark, tmp_path):
         1, D(2026, 3, 3), D(2026, 3, 3, 8), "CONFIRMADO", None)
 
 
+def test_booked_order_leaves_the_pending_list(spark, tmp_path):
+    _, base = create_reasons(spark, tmp_path, [order(1), order(2), order(3)], [req(1, "1")], schedules=[sched(3)])
+    assert [r.order_id for r in reports.pending_orders(spark, base).collect()] == [2, 1]
+    t = Tables(spark, base)
+    schedules = spark.read.parquet(str(tmp_path / "out" / "schedules"))
+    assert sorted(r.order_id for r in schedules.collect()) == [1, 3]
+    assert [r.order_id for r in listings.pending_orders(t.sales_orders, t.customers, schedules).collect()] == [2]
+
+
+def test_items_do_not_repeat_the_id_list(spark, sf_small):
+    t = Tables(spark, sf_small)
+    items = rq.request_items(t.schedule_requests, t.sales_orders, t.schedules, ("bulk_create",))
+    assert "order_ids" not in items.columns
+
+
+def event(eid, oid, kind, at=D(2026, 3, 4), load=100, text="ENTREGUE"):
+    values = {"event_id": eid, "load_ref": str(load), "order_ref": str(oid), "event_type": kind, "description": text,
+              "registered_at": at}
+    return tuple(values.get(f.name) for f in SCHEMAS["tracking_events"].fields)
+
+
+def test_delivery_reports_on_few_orders(spark, tmp_path):
+    done = Policy().delivered_event_type
+    base = write_tables(
+        spark, str(tmp_path / "t"), customers=[(1, "C")], sales_orders=[order(1), order(2), order(3)],
+        schedules=[sched(1, D(2026, 3, 4)), sched(2, D(2026, 3, 5)), sched(2, D(2026, 3, 5)), sched(3, None)],
+        tracking_events=[event(1, 1, done), event(2, 2, 1, text="SAIU"), event(3, 9, done), event(4, 3, done, load=7)])
+    late = tracking.overdue_deliveries(spark, base, Policy(as_of=D(2026, 3, 7, 12))).collect()
+    assert [(r.order_id, r.days_overdue, r.latest_description) for r in late] == [(2, 2, "SAIU")] * 2
+    orphans = {r.order_ref: (r.load_ref, r.events, r.reason) for r in tracking.tracking_orphans(spark, base).collect()}
+    assert orphans == {"9": ("100", 1, "order_unknown"), "3": ("7", 1, "load_mismatch")}
+    promise, = tracking.delivery_promise_check(spark, base).collect()
+    assert (promise.planned, promise.delivered, promise.on_day, promise.early, promise.late) == (3, 1, 1, 0, 0)
+    history, = tracking.customer_delivery_history(spark, base).collect()
+    assert (history.orders, history.scheduled_orders, history.delivered_orders) == (3, 2, 1)
+    load, = tracking.load_delivery_progress(spark, base).collect()
+    assert (load.load_id, load.orders, load.tracked_orders, load.delivered_orders) == (100, 3, 2, 1)
+    twice, = tracking.duplicate_schedules(spark, base).collect()
+    assert (twice.order_id, twice.rows, twice.distinct_rows, twice.exact_repeats_only) == (2, 2, 1, True)
+
+
 def test_earlier_request_books_first_and_existing_schedule_blocks(spark, tmp_path):
     requests = [req(2, "1", at=D(2026, 3, 2, 11)), req(1, "1", at=D(2026, 3, 2, 10), start="99:99"),
                 req(3, "1", at=D(2026, 3, 2, 12)), req(4, "2")]
