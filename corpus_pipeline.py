@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.llm import mixing, near_copies, packing, quality
-from slotwise.llm.common import stored
+from slotwise.llm.common import stored, with_row_id
 from slotwise.llm.jobs import PACKING_END, SOURCE_SHARE, SOURCE_WEIGHTS, read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -24,10 +24,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id."""
-    groups = near_copies.near_copy_groups(docs.select("doc_id", "text"))
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.select(COLUMNS).join(first, "doc_id", "left_semi")
+    """One document of each group of near copies: that with the smallest id, or any if all its ids are null.
+
+    Ids may be null or repeat, so documents are told apart by a row number that is stored with them.
+    """
+    docs = stored(with_row_id(docs.select(COLUMNS), "row"), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    groups = near_copies.near_copy_groups(docs.select(key.alias("doc_id"), "text"))
+    first = groups.filter("doc_id.row = component_id.row").select("doc_id.row")
+    return docs.join(first, "row", "left_semi").select(COLUMNS)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
