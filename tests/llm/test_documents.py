@@ -128,6 +128,16 @@ def test_licenses(spark):
     assert license_scan.scan_licenses(docs.limit(0)).count() == 0
 
 
+def labels_of(spark, texts: list[str]) -> list[list[str]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [[s.label for s in r.spans] for r in sorted(license_scan.scan_licenses(docs).collect(), key=lambda r: r.doc_id)]
+
+
+def test_repeated_words_are_no_license(spark):
+    """Columns of numbers repeat a pair of a notice without being one."""
+    assert labels_of(spark, ["4.0 " * n for n in (5, 40)] + ["2.0 " * n for n in (6, 40)] + ["free of charge to any " * 9]) == [[]] * 5
+
+
 @pytest.fixture(scope="module")
 def sizes(spark):
     names = ["b", "a", None, "é", "Z", "empty"]
