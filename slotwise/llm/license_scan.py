@@ -81,12 +81,13 @@ def _in_order(text: Column, wanted: Column) -> Column:
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
-                  least_share: float = 0.85) -> DataFrame:
+                  least_share: float = 0.815) -> DataFrame:
     """One row per document (doc_id) with the licences its whole text (null: empty) names.
 
     `n_words`; `spans`, the places found (label, exact, first_word, score), in text order, where score is
     the share of the template's words found in order; exact spans are phrases and always complete. Notices
-    count from `least_share` on; short ones have to be complete. Rows with equal or null ids are scanned each by itself; documents
+    count from `least_share` on, which by default lets one word of eight or two of eleven to sixteen differ;
+    short ones have to be complete. Rows with equal or null ids are scanned each by itself; documents
     without a licence have an empty list.
     """
     spark = docs.sparkSession

@@ -138,6 +138,24 @@ def test_repeated_words_are_no_license(spark):
     assert labels_of(spark, ["4.0 " * n for n in (5, 40)] + ["2.0 " * n for n in (6, 40)] + ["free of charge to any " * 9]) == [[]] * 5
 
 
+def test_notices_with_changed_words(spark):
+    texts, expected = [], []
+    for notice, label in license_scan.NOTICES.items():
+        words = notice.split()
+        may_differ = 0 if len(words) < 8 else 1 if len(words) == 8 else 2
+        for n in range(4):
+            for changed in itertools.combinations(range(len(words)), n):
+                if n < 2 or rng.random() < 0.1:
+                    texts.append("see " + " ".join("zzz" if i in changed else w for i, w in enumerate(words)) + " and so on")
+                    named = not any(words[i] in license_scan.NAMES for i in changed)
+                    expected.append([label] if n <= may_differ and named else [])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.label for s in r.spans if not s.exact] for r in license_scan.scan_licenses(docs).collect()}
+    assert [t for i, t in enumerate(texts) if found[i] != expected[i]] == []
+    bsd = "Redistribution and use in source and binary forms, with or without modifications, are permitted. "
+    assert labels_of(spark, [bsd, bsd * 3, "licensed under CC BY-SA 4.0"]) == [["bsd"], ["bsd"] * 3, ["cc-by-sa"]]
+
+
 @pytest.fixture(scope="module")
 def sizes(spark):
     names = ["b", "a", None, "é", "Z", "empty"]
