@@ -145,20 +145,27 @@ def _link_block(rows: pa.Table, radius: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values[linked]), pa.array(root[linked])], names=["a", "b"])
 
 
-def near_links(prints: DataFrame, radius: int) -> DataFrame:
-    """Links (a, b) that connect all `fingerprint` values within `radius` bits of each other.
+def _dealt(prints: DataFrame, radius: int) -> DataFrame:
+    """The fingerprints of each shard (fingerprint, shard, member); all search the tree of its members.
 
-    The values must be distinct. A crowded shard is cut into several trees; its members are stored in one of them
-    and search all of them.
+    A crowded shard is cut into parts of about TREE_MEMBERS fingerprints, and each two parts, or a part
+    alone, form a shard of their own: the first part is the tree. So every two fingerprints still meet.
     """
     keyed = prints.select("fingerprint", F.explode(_shard_keys(radius)).alias("shard"))
     crowded = keyed.groupBy("shard").agg(F.count("*").alias("n")).filter(F.col("n") > TREE_MEMBERS)
-    trees = F.coalesce(F.ceil(F.col("n") / TREE_MEMBERS), F.lit(1)).cast("int")
-    placed = (keyed.join(crowded, "shard", "left")
-              .withColumn("own", F.pmod(F.xxhash64("fingerprint"), trees).cast("int"))
-              .select("fingerprint", "shard", "own", F.explode(F.sequence(F.lit(0), trees - 1)).alias("tree"))
-              .select("fingerprint", F.xxhash64("shard", "tree").alias("shard"), F.expr("own = tree").alias("member")))
+    parts = F.coalesce(F.ceil(F.col("n") / TREE_MEMBERS), F.lit(1)).cast("int")
+    return (keyed.join(crowded, "shard", "left")
+            .withColumn("own", F.pmod(F.xxhash64("fingerprint"), parts).cast("int"))
+            .select("fingerprint", "shard", "own", F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+            .select("fingerprint", F.xxhash64("shard", F.least("own", "other"), F.greatest("own", "other")).alias("shard"),
+                    F.expr("own <= other").alias("member")))
 
+
+def near_links(prints: DataFrame, radius: int) -> DataFrame:
+    """Links (a, b) that connect all `fingerprint` values within `radius` bits of each other.
+
+    The values must be distinct.
+    """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
@@ -172,7 +179,7 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
         if held is not None and held.num_rows:
             yield _link_block(held, radius)
 
-    return placed.repartition("shard").sortWithinPartitions("shard").mapInArrow(link, "a long, b long")
+    return _dealt(prints, radius).repartition("shard").sortWithinPartitions("shard").mapInArrow(link, "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:

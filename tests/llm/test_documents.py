@@ -88,6 +88,20 @@ def test_near_copies(spark, monkeypatch):
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_crowded_shards_are_cut(spark, monkeypatch):
+    """Fingerprints that agree in most blocks share shards; none may come to hold them all, and every two still meet."""
+    monkeypatch.setattr(near_copies, "TREE_MEMBERS", 100)
+    prints = spark.range(1000).withColumnRenamed("id", "fingerprint")
+    dealt = near_copies._dealt(prints, 3).toPandas()
+    assert dealt.groupby("shard").size().max() < 300
+    met = set()
+    for _, shard in dealt.groupby("shard"):
+        met.update((min(a, b), max(a, b)) for a in shard.fingerprint[shard.member] for b in shard.fingerprint)
+    assert len(met) == 1000 * 1001 // 2
+    linked = near_copies.components(near_copies.near_links(prints, 3))
+    assert linked.count() == 1000 and linked.select("component").distinct().count() == 1
+
+
 def test_links_of_random_neighbours(spark):
     """A chain of single changes is one group although its ends are far apart."""
     chain = [rng.getrandbits(64)]
