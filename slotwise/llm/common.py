@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,16 @@ def with_row_id(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Store a table with its rows numbered from 0 without gaps: each task counts its own, prefix sums do the rest."""
+    placed = stored(with_row_id(df, "place"), "numbered")
+    task, within = F.shiftright("place", 33), F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    tasks = placed.groupBy(task.alias("task")).agg(F.count("*").alias("n"))
+    before = tasks.select("task", (F.sum("n").over(Window.orderBy("task")) - F.col("n")).alias("before"))
+    return (placed.join(F.broadcast(before), task == F.col("task"))  # one row per task of the step that stored the table
+            .withColumn(name, F.col("before") + within).drop("place", "task", "before"))
+
+
 def with_fields(schema: T.StructType, fields: dict[str, str]) -> T.StructType:
     """A new schema: `schema` with further columns of the given types."""
     return T.StructType([*schema.fields, *T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in fields.items())).fields])

@@ -20,6 +20,7 @@ from slotwise.llm import (
     quality,
     token_files,
     url_rules,
+    vector_search,
     warc,
 )
 from slotwise.session import new_run_dir
@@ -34,6 +35,8 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 PACKING_END, FILE_END = 1, 2
+# Steps per unit when embeddings are rounded down to integers, whose inner products are exact.
+EMBEDDING_STEPS = 64
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -108,3 +111,10 @@ def license_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
                         F.array_max(places).alias("last_word"), labels(exact).alias("base_labels"), labels(F.col("spans")).alias("labels"),
                         F.coalesce(F.array_max(F.transform("spans", lambda s: s["score"])), F.lit(0.0)).alias("score"))
+
+
+def embedding_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 embeddings most like each one whose id is divisible by 20, by inner products of rounded components."""
+    vectors = read_table(spark, base_dir, "embeddings").filter(vector_search.is_finite(F.col("embedding")))
+    rounded = F.transform("embedding", lambda c: F.floor(c.cast("double") * EMBEDDING_STEPS))
+    return vector_search.top_matches(vectors.select("vec_id", rounded.alias("vector")), F.col("vec_id") % 20 == 0, 20, "vec_id", "vector")
