@@ -142,13 +142,14 @@ def login_activity(attempts: DataFrame) -> DataFrame:
                  F.countDistinct("ip").cast("long").alias("distinct_ips")))
 
 
-def login_notifications(attempts: DataFrame, admin_number: str | None) -> DataFrame:
-    """One message per successful login to the admin number; none when no number is set."""
-    ok = attempts.filter(F.col("success") == F.lit(True))
-    if not admin_number:
-        ok = ok.limit(0)
+def login_notifications(attempts: DataFrame, admin_numbers: str | None) -> DataFrame:
+    """One message per successful login and admin number, given as numbers with white space between them.
+
+    A number listed twice gets one message; without numbers there are none.
+    """
+    numbers = F.array(*map(F.lit, dict.fromkeys((admin_numbers or "").split()))).cast("array<string>")
     when_ = wall_clock_text(F.col("ts"))
-    reached = F.coalesce(F.concat(F.lit("tel. "), F.col("phone")), F.lit("sem telefone"))
-    message = F.concat(F.col("rep_name"), F.lit(" entrou com sucesso em "), when_, F.lit(" ("), reached, F.lit(")"))
-    return ok.select("event_id", F.lit(admin_number or "").alias("recipient"), "rep_name", "phone",
-                     when_.alias("attempt_time"), message.alias("message"))
+    message = F.concat(F.lit("Login de representante bem-sucedido: "), F.coalesce("rep_name", F.lit("None")), F.lit(", telefone "),
+                       F.coalesce("phone", F.lit("None")), F.lit(", em "), when_)
+    return (attempts.filter(F.col("success") == F.lit(True))
+            .select("event_id", F.explode(numbers).alias("recipient"), "rep_name", "phone", when_.alias("attempt_time"), message.alias("message")))

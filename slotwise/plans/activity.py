@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.operators import activity
+from slotwise.operators import activity, guessing, visits
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import work_root
 from slotwise.sources.sinks import holds_parts, qualified
@@ -42,7 +43,7 @@ def rep_login_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def login_notification_outbox(spark: SparkSession, base_dir: str, outbox_dir: str | None = None,
                               policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Append one admin message per successful login not yet in the outbox; return this log's messages.
+    """Append the messages to each admin about successful logins not yet in the outbox; return this log's messages.
 
     The outbox keeps every message ever queued for a log (by default one outbox per source
     folder), so a rerun over the same attempts adds nothing.
@@ -51,12 +52,23 @@ def login_notification_outbox(spark: SparkSession, base_dir: str, outbox_dir: st
         source = hashlib.sha1(qualified(spark, base_dir).encode("utf-8")).hexdigest()[:16]
         outbox_dir = os.path.join(work_root(spark), "outbox", "login_notifications", source)
     attempts = Tables(spark, base_dir).auth_attempts
-    messages = activity.login_notifications(attempts, policy.admin_number)
+    messages = activity.login_notifications(attempts, policy.admin_numbers)
     if holds_parts(spark, outbox_dir):
         sent = spark.read.parquet(outbox_dir).select("event_id", "recipient")
         messages = messages.join(sent, ["event_id", "recipient"], "left_anti")
     messages.write.mode("append").parquet(outbox_dir)
     current = attempts.filter(F.col("success") == F.lit(True)).select("event_id")
     return (spark.read.parquet(outbox_dir)
-            .filter(F.col("recipient") == F.lit(policy.admin_number or ""))
+            .filter(F.col("recipient").isin((policy.admin_numbers or "").split()))
             .join(current, "event_id", "left_semi"))
+
+
+def code_guessing_alerts(spark: SparkSession, base_dir: str, limit: int = 3, span: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
+    """Reps and addresses with more than `limit` wrong login codes within `span`, per day."""
+    t = Tables(spark, base_dir)
+    return guessing.guessing_alerts(t.code_events, t.code_entries, limit, span)
+
+
+def panel_visits(spark: SparkSession, base_dir: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """The access log as visits, with whether and when each led to a booking."""
+    return visits.panel_visits(Tables(spark, base_dir).request_log, gap)

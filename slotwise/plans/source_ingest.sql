@@ -32,5 +32,11 @@ SELECT 'auth_attempts' AS table_name, (SELECT count(*) FROM auth_attempts) AS ro
   UNION ALL
 SELECT 'phone_changes' AS table_name, (SELECT count(*) FROM phone_changes) AS rows_read,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM phone_changes)) AS rows_written
+  UNION ALL
+SELECT 'code_entries' AS table_name, (SELECT count(*) FROM code_entries) AS rows_read,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM code_entries)) AS rows_written
+  UNION ALL
+SELECT 'slot_capacity' AS table_name, (SELECT count(*) FROM slot_capacity) AS rows_read,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM slot_capacity)) AS rows_written
 )
 SELECT table_name, rows_read, rows_written, rows_read - rows_written AS rows_repeated FROM c

@@ -58,7 +58,7 @@ def source_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
         return name, read, written, read - written
 
     # Tables are independent: submitting their jobs together keeps the executors busy while the
-    # small tables finish, instead of running eleven short jobs one after another.
+    # small tables finish, instead of running many short jobs one after another.
     with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
         rows = list(pool.map(snapshot, frames))
     return spark.createDataFrame(rows, INGEST_SCHEMA)

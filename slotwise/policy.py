@@ -47,8 +47,8 @@ class Policy:
     )
     # Quotas of every other route: (requests allowed, window length in minutes).
     default_quotas: tuple[tuple[int, int], ...] = ((50, 60), (200, 1440))
-    # Admin phone number that receives login notifications; empty disables them.
-    admin_number: str = "5511900000000"
+    # Admin phone numbers that receive login notifications, separated by white space; none disables them.
+    admin_numbers: str | None = "5511900000001 5511900000002"
     # Reference time of the reports; None means "the newest booking time in the schedules table".
     as_of: dt.datetime | None = None
     status_confirmed: str = "CONFIRMADO"

@@ -1,4 +1,4 @@
-"""Declared schemas of the eleven delivery tables and a checked Parquet loader.
+"""Declared schemas of the delivery tables and a checked Parquet loader.
 
 Every job reads its inputs through `read_table`, which compares the file's own schema with the
 declared one and fails fast on any difference instead of coercing values. Reading the footer is
@@ -61,6 +61,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("details", _S), ("ip", _S),
     ),
     "phone_changes": _schema(("request_id", _L), ("rep_id", _L), ("phone", _S), ("submitted_at", _TS)),
+    "slot_capacity": _schema(
+        ("capacity_id", _L), ("slot_hour", _I), ("max_orders", _I), ("valid_from", _D), ("valid_to", _D),
+    ),
+    "code_entries": _schema(("entry_id", _L), ("ts", _TS), ("rep_id", _L), ("ip", _S), ("code_ref", _S)),
 }
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)

@@ -8,7 +8,7 @@ import os
 import pytest
 
 import slotwise
-from slotwise.plans import activity, contacts, dashboard, reports, scheduling, storage, tracking
+from slotwise.plans import activity, bookings, contacts, dashboard, reports, scheduling, storage, tracking
 from slotwise.streaming import login_codes, quotas, request_queue, tracking_status
 
 from conftest import assert_same_rows
@@ -16,7 +16,7 @@ from conftest import assert_same_rows
 # Streams whose SQL states the result for a log that gets no more rows.
 CLOSED_LOGS = {"login_code_audit_stream": login_codes.closed_log_outcomes}
 
-MODULES = [reports, dashboard, contacts, tracking, scheduling, activity, storage, tracking_status, quotas,
+MODULES = [reports, bookings, dashboard, contacts, tracking, scheduling, activity, storage, tracking_status, quotas,
            login_codes, request_queue]
 ROOT = os.path.dirname(slotwise.__file__)
 SQL_FILES = sorted(glob.glob(os.path.join(ROOT, "plans", "*.sql")) + glob.glob(os.path.join(ROOT, "streaming", "*.sql")))
