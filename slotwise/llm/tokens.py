@@ -9,40 +9,70 @@ from __future__ import annotations
 
 import array
 import functools
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-# Parts, and words without the punctuation after them, kept between batches; beyond this a worker starts
-# anew, so that its memory stays bounded.
+# Parts, and words without the punctuation after them, that a worker keeps of late; twice as many are held at most.
 CACHED_PARTS = 100_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _TAIL = ".,;:!?#$%&*|"
 
 
+# How byte-level files write the two bytes of a Latin letter beyond ASCII.
+_BYTES = {c: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(c))[0][0] for c in range(0x80, 0x100)}
+
+
+def _is_latin(word: str) -> bool:
+    return word.isascii() or max(word) < "\u0100"
+
+
+class Recent:
+    """A cache of bounded size that forgets what was not asked for lately: `new` fills up and then becomes `old`."""
+
+    def __init__(self, limit: int):
+        self.limit, self.new, self.old = limit, {}, {}
+
+    def turn(self) -> None:
+        if len(self.new) > self.limit:
+            self.new, self.old = {}, self.new
+
+    def get(self, key: str) -> bytes | None:
+        found = self.new.get(key)
+        if found is None and (found := self.old.get(key)) is not None:
+            self.new[key] = found
+        return found
+
+
 @functools.lru_cache(maxsize=4)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, names_as_text: bool = False) -> TextEncoder:
     """One encoder per file and Python worker."""
-    return TextEncoder(path)
+    return TextEncoder(path, names_as_text)
 
 
 class TextEncoder:
     """Encodes texts with a tokenizer file whose words end at spaces.
 
     That holds for byte-level byte-pair files, where a space belongs to the word after it, and for
-    files that drop white space. Names of special tokens inside a text count as ordinary text.
+    files that drop white space. As in the library, the name of a special token inside a text gives that
+    token, unless `names_as_text` is set.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, names_as_text: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = names_as_text
         self.spaced = self._ids(" a") != self._ids("a")
         self.folds_case = self._ids("A") == self._ids("a")
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.parts, self.words, self.tails = {}, {}, {}
+        names = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values() if not (names_as_text and t.special)]
+        double = [f" {_SPACE}|{_SPACE} $"] if self.spaced else []  # runs of white space are words too, and may span a cut
+        self.uncut = "|".join(names + double)
+        self.parts, self.words, self.tails = Recent(CACHED_PARTS), Recent(CACHED_WORDS), {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -51,17 +81,17 @@ class TextEncoder:
         return array.array("H" if self.width == 2 else "I", ids).tobytes()
 
     def _encode_new(self, words: set[str]) -> None:
-        """Words of ASCII letters need no further cutting and go straight to the file's merge rules."""
+        """Words of Latin letters need no further cutting and go straight to the file's merge rules."""
         merge, lead = self.tokenizer.model.tokenize, "\u0120" if self.spaced else ""
         rest = []
         for w in words:
-            if w.isascii() and w.isalpha():
-                self.words[w] = self._packed([t.id for t in merge(lead + w)])
+            if w.isalpha() and _is_latin(w):
+                self.words.new[w] = self._packed([t.id for t in merge(lead + (w if w.isascii() else w.translate(_BYTES)))])
             else:
                 rest.append(w)
         lead = " " if self.spaced else ""
         encoded = self.tokenizer.encode_batch_fast([lead + w for w in rest], add_special_tokens=False)
-        self.words.update((w, self._packed(e.ids)) for w, e in zip(rest, encoded))
+        self.words.new.update((w, self._packed(e.ids)) for w, e in zip(rest, encoded))
 
     def _tail(self, tail: str) -> bytes:
         if tail not in self.tails:
@@ -70,22 +100,27 @@ class TextEncoder:
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
         """Ids of each part, with the space before it where spaces count."""
-        if len(self.parts) > CACHED_PARTS:
-            self.parts = {}
-        if len(self.words) > CACHED_WORDS:
-            self.words, self.tails = {}, {}
-        known, words = self.parts, self.words
+        self.parts.turn()
+        self.words.turn()
+        if len(self.tails) > CACHED_WORDS:
+            self.tails = {}
+        known, before, new = self.parts.new, self.parts.old, []
         found = list(map(known.get, parts))
-        new = []
         for i, ids in enumerate(found):
             if ids is None:
                 part = parts[i]
+                if (ids := before.get(part)) is not None:
+                    found[i] = known[part] = ids
+                    continue
                 stem = part.rstrip(_TAIL)
                 # Punctuation after a letter or digit always starts a word of its own.
                 size = len(stem) if stem and stem[-1].isalnum() else len(part)
-                word = part[:size].lower() if self.folds_case and part.isascii() else part[:size]
+                word = part[:size]
+                if self.folds_case and word.isalnum() and _is_latin(word):
+                    word = word.lower()
                 new.append((i, part, word, part[size:]))
-        self._encode_new({w for _, _, w, _ in new if w not in words})
+        self._encode_new({w for _, _, w, _ in new if self.words.get(w) is None})
+        words = self.words.new
         for i, part, word, tail in new:
             found[i] = known[part] = words[word] + self._tail(tail) if tail else words[word]
         return found
@@ -93,21 +128,20 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and per text the position of its first id (one more entry at the end)."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = {}
-        if self.spaced:  # runs of white space are words too, and may span a cut
-            odd = pc.match_substring_regex(texts, f" {_SPACE}|{_SPACE} $")
-            whole = dict(zip(np.flatnonzero(np.asarray(odd)), texts.filter(odd).to_pylist()))
-            texts = pc.if_else(odd, "", texts)
+        odd = pc.match_substring_regex(texts, self.uncut) if self.uncut else pa.array(np.zeros(len(texts), bool))
+        whole = dict(zip(np.flatnonzero(np.asarray(odd)), texts.filter(odd).to_pylist()))
+        texts = pc.if_else(odd, "", texts)
         split = pc.split_pattern(texts, " ")
         offsets = np.asarray(split.offsets, np.int64)
         coded = split.flatten().dictionary_encode()
         index = np.array(coded.indices, np.int32)
         encoded = self._encode_parts(coded.dictionary.to_pylist())
-        if self.spaced:  # the first part of a text has no space before it
-            first = offsets[:-1]
-            firsts = coded.dictionary.take(pa.array(index[first])).to_pylist()
-            index[first] = len(encoded) + np.arange(len(first))
-            encoded += [self._packed(self._ids(whole.get(i, part))) for i, part in enumerate(firsts)]
+        # The first part of a text has no space before it; a text that can't be cut is a part by itself.
+        apart = np.arange(len(texts)) if self.spaced else np.array([*whole], np.int64)
+        first = offsets[apart]
+        firsts = coded.dictionary.take(pa.array(index[first])).to_pylist()
+        index[first] = len(encoded) + np.arange(len(first))
+        encoded += [self._packed(self._ids(whole.get(i, part))) for i, part in zip(apart.tolist(), firsts)]
         sizes = np.fromiter(map(len, encoded), np.int32, len(encoded)) // self.width
         pool = np.frombuffer(b"".join(encoded), f"<u{self.width}")
         begins = np.cumsum(sizes, dtype=np.int32) - sizes

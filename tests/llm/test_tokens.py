@@ -10,27 +10,45 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tokenizers import Tokenizer
+
+from slotwise.llm import tokens
 from slotwise.llm.packing import pack_documents
 from slotwise.llm.token_files import read_token_files, write_token_files
 from slotwise.llm.tokens import text_encoder
 from slotwise.session import new_run_dir
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-TEXTS = [None, "", " ", "one", "It's  a\n \ttest, isn't it?  ", "naïve Straße 12ab3!!! ΑΣ. <|endoftext|>", "the the " * 3000, "x\u00a0 y \x1cz"]
+TEXTS = [None, "", " ", "one", "It's  a\n \ttest, isn't it?  ", "naïve Straße 12ab3!!! ΑΣ. <|endoftext|>", "the the " * 3000, "x\u00a0 y \x1cz",
+         "ÀÉÎÕÜ àéîõüÿß µm ªº ÿ× Łódź ÑandÚ. é9 ÆØÅ,", "a<|endoftext|>b  <|startoftext|> c <|endoftext|>", "<|endoftext|>", "<|EndOfText|> <|endoftext|"]
 
 
 def path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def plain_ids(name: str, text: str | None) -> list[int]:
+    return Tokenizer.from_file(path(name)).encode(text or "", add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=60, deadline=None)
 @given(texts=st.lists(st.text(alphabet=" \n\t\u00a0aAbé'.,!19Σ\x1c", max_size=14) | st.text(max_size=8), max_size=4))
 def test_encoder_equals_whole_texts(name, texts):
-    encoder = text_encoder(path(name))
-    ids, ends = encoder.encode(pa.array([*texts, *TEXTS], pa.string()))
-    for i, text in enumerate([*texts, *TEXTS]):
-        assert ids[ends[i]:ends[i + 1]].tolist() == encoder._ids(text or "")
+    plain = Tokenizer.from_file(path(name))
+    for names_as_text in (False, True):
+        plain.encode_special_tokens = names_as_text
+        ids, ends = text_encoder(path(name), names_as_text).encode(pa.array([*texts, *TEXTS], pa.string()))
+        for i, text in enumerate([*texts, *TEXTS]):
+            assert ids[ends[i]:ends[i + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids
+
+
+def test_forgetting_words_changes_nothing(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_PARTS", 3)
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 2)
+    encoder = tokens.TextEncoder(path(FILES[0]))
+    for text in ["a b c d e.", "e. d, c a", "f g a a. h", "a b c d e."]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(FILES[0], text)
 
 
 @pytest.fixture(scope="module")
@@ -40,8 +58,8 @@ def docs(spark):
 
 
 def expected(docs, name: str, end: int) -> list[tuple]:
-    encoder = text_encoder(path(name))
-    return sorted(((r.doc_id, tuple([*encoder._ids(r.text or ""), end])) for r in docs.collect()), key=str)
+    plain = Tokenizer.from_file(path(name))
+    return sorted(((r.doc_id, tuple([*plain.encode(r.text or "", add_special_tokens=False).ids, end])) for r in docs.collect()), key=str)
 
 
 def test_packing_keeps_every_id_once(docs):
