@@ -146,7 +146,7 @@ def balance_sources(sizes: DataFrame, weights: list[float], share: float, cap: i
     sources = sources.withColumn("added", none).withColumn("dropped", none)
     for _ in range(EXCHANGES):
         mixed = _copies(sizes, sources, cap)
-        gaps = mixed.groupBy("source_key").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
+        gaps = stored(mixed.groupBy("source_key").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap")), "gaps")
         room = F.when(F.col("gap") > 0, F.col("copies") < cap).otherwise(F.col("copies") > 0)
         off = F.abs(F.abs("gap") - F.col("size"))
         best = (mixed.join(gaps, "source_key").filter(room & (F.col("size") > 0) & (off < F.abs("gap")) & F.col("doc_id").isNotNull())
