@@ -1,6 +1,6 @@
 """Allow and block rules for URLs by host and path, looked up through short hash prefixes.
 
-A URL is expanded into every host suffix joined with every path prefix of a length that some rule has.
+A URL is expanded into its host suffixes joined with its path prefixes, of lengths that some rule has.
 Expressions meet the rules in an equi-join on four bytes of their digests, whole digests confirm the
 match, and the longest rule decides.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm.common import with_row_id
+from slotwise.llm.common import stored, with_row_id
 
 
 def url_host(url: Column) -> Column:
@@ -41,13 +41,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     decides (then the longer host, then block over allow). URLs that no rule fits, null and malformed ones
     included, get a null rule and the verdict `otherwise`. Repeated rows are judged each by itself.
     """
-    lengths = sorted(r[0] for r in rules.select(F.length("rule_path")).distinct().collect())
-    rules = rules.withColumns(_hashed(F.concat_ws("\n", "rule_host", "rule_path"))).withColumnRenamed("digest", "rule_digest")
+    # Written first: Spark then knows how small the rules are, and few enough go to the pages instead of all meeting by hash.
+    rules = stored(rules.withColumns(_hashed(F.concat_ws("\n", "rule_host", "rule_path"))).withColumnRenamed("digest", "rule_digest"), "url-rules")
+    distinct = lambda size: F.array(*[F.lit(r[0]) for r in rules.select(size).distinct().orderBy(size).collect()]).cast("array<int>")
+    lengths, depths = distinct(F.length("rule_path")), distinct(F.size(F.split("rule_host", r"\.")))
     kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    fitting = F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: n <= F.length("path"))
+    hosts = F.transform(F.filter(depths, lambda n: n <= F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), "."))
+    fitting = F.filter(lengths, lambda n: n <= F.length("path"))
     expressions = F.flatten(F.transform(hosts, lambda h: F.transform(
         fitting, lambda n: F.concat_ws("\n", h, F.col("path").substr(F.lit(1), n)))))
     rule = F.concat("rule_host", "rule_path")
