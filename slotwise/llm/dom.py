@@ -13,6 +13,13 @@ BLOCK_TAGS = set(
 # Elements whose text a reader never sees as text of the page.
 HIDDEN_TAGS = set("script style noscript template title textarea select button svg iframe object canvas audio video".split())
 
+# Hidden elements that hold no blocks of text, and what therefore shows that an end tag is missing.
+_NO_BLOCKS = {"button", "select", "title", "textarea"}
+_TEXT_BLOCKS = set("article blockquote h1 h2 h3 h4 h5 h6 main ol p pre section table ul".split())
+
+# Elements that never have an end tag.
+_VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
+
 # Elements without an end tag, and what ends them: a new element of the same set, looked for up to a boundary.
 _ENDED_BY_LIKE = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -42,7 +49,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes, self.blocks = [Node("root", [], -1, 0, 0)], []
         self.open, self.text = [0], []
-        self.hidden, self.link = "", False
+        self.hidden, self.link = [], False  # open elements from the outermost hidden one on
         self.feed(html)
         self.close()
         self._flush()
@@ -69,10 +76,13 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden and self.hidden[0] in _NO_BLOCKS and tag in _TEXT_BLOCKS:
+            self.hidden = []
         if self.hidden:
-            return
-        if tag in HIDDEN_TAGS:
-            self.hidden = tag
+            if tag not in _VOID_TAGS:
+                self.hidden.append(tag)
+        elif tag in HIDDEN_TAGS:
+            self.hidden = [tag]
         elif tag == "a":
             self.link = True
         elif tag == "br":
@@ -97,9 +107,14 @@ class Page(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            self.hidden = "" if tag == self.hidden else self.hidden
-        elif tag == "a":
+        if tag in self.hidden:
+            del self.hidden[len(self.hidden) - 1 - self.hidden[::-1].index(tag):]
+            return
+        if self.hidden:  # an end tag from outside closes the hidden part with its parent
+            if all(self.nodes[i].tag != tag for i in self.open):
+                return
+            self.hidden = []
+        if tag == "a":
             self.link = False
         elif tag in BLOCK_TAGS or "-" in tag:
             self._flush()

@@ -41,7 +41,6 @@ def node_features(page: Page) -> list[list[float]]:
     """One row of numbers per element."""
     rows: list[list[float]] = []
     whole = max(page.nodes[0].chars, 1)
-    before = 0
     for node in page.nodes:
         above = page.nodes[max(node.parent, 0)]
         inherited = rows[node.parent] if node.parent >= 0 else [0.0] * 8
@@ -55,7 +54,6 @@ def node_features(page: Page) -> list[list[float]]:
             node.tag in TEXT_TAGS, node.tag in ("li", "ul", "ol"), math.log1p(node.chars), node.linked / chars,
             node.chars / node.tags, node.chars / whole, node.chars / max(above.chars, 1), node.paragraphs,
             node.depth, above.children, node.place / max(above.children, 1)])
-        before += node.chars
     return rows
 
 

@@ -13,7 +13,7 @@ from slotwise.llm.dom import Page
 RULES = [("org", "/", "allow"), ("a.org", "/es/", "block"), ("a.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("b.com", "", "block")]
 URLS = ["http://a.org/es/x", "https://w.a.org/en/12?q#f", "http://A.ORG/es/", "http://xa.org/es/", "http://a.org", "x", None, "", "http://b.com",
         "http://c.b.com/fr/1", "http://b.com.org/#/es/", "ftp://u:p@a.org:80/es/", "http://a.org?x=/es/", "a://b://a.org/", "http://a.org//es/",
-        "http://é.com/fr/ü", "http://" + "s." * 60 + "com/fr/" + "p" * 5000]
+        "http://é.com/fr/ü", "http://" + "s." * 60 + "com/fr/" + "p" * 5000, "http://" + "s." * 40_000 + "a.org/es/"]
 
 
 def slow_verdict(url):
@@ -62,3 +62,21 @@ def test_page_with_all_parts(spark):
         "Second paragraph with a link and enough words to read like an article.", "Point one of the story", "Point two of the story",
         "Third paragraph closes the article with a few more words."])
     assert got[6].text == got[1].text and got[2].text == got[3].text == ""
+
+
+# Made-up pages whose text was marked by hand: unclosed, nested and self-closed hidden parts.
+STORY = "The harbour opened again on Monday after three weeks of repairs to its northern wall."
+HIDDEN_PARTS = [
+    f"<article><h1>Harbour</h1><p>{STORY} <button>Share</p><p>{STORY}</p></article>",
+    f"<article><h1>Harbour</h1><button>Share<p>{STORY}</p><p>{STORY}</p></article>",
+    f"<article><h1>Harbour</h1><div><button><div>Share</div> now</button></div><p>{STORY}</p><p>{STORY}</p></article>",
+    f"<article><h1>Harbour</h1><div><svg><g><svg><text>a</text></svg><text>b</text></g></svg></div><p>{STORY}</p><p>{STORY}</p></article>",
+    f"<article><h1>Harbour</h1><div><video><source src=x><p>Too old</p></div><p>{STORY}</p><p>{STORY}</p></article>",
+    f"<article><h1>Harbour</h1><p>{STORY}</p><select><option>One<option>Two</select><svg/><p>{STORY}</p></article>",
+    f"<article><h1>Harbour</h1><p>{STORY}</p><div><noscript></b><img src=x>Turn it on</noscript></div><p>{STORY}</p></article>",
+]
+
+
+def test_hidden_parts_end_with_their_parent():
+    for text in main_text.main_texts(HIDDEN_PARTS, main_text.train_trees()):
+        assert text == f"Harbour\n\n{STORY}\n\n{STORY}"
