@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from slotwise.operators import backlog, bookings, capacity, contacts
+from slotwise.operators import backlog, bookings, capacity, contacts, dashboard, listings
 from slotwise.operators import requests as rq
 from slotwise.plans.common import materialize, resolve_as_of
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
+from slotwise.sources.releases import publish_release, read_release
 from slotwise.sources.tables import Tables
 
 
@@ -50,3 +52,30 @@ def backlog_history(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT
     """Orders waiting for a booking at the end of each day, overall (null rep) and per rep."""
     t = Tables(spark, base_dir)
     return backlog.backlog_history(t.sales_orders, t.schedules, policy)
+
+
+def nightly_publish(spark: SparkSession, base_dir: str, root: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Apply all requests, rebuild both listings and the headline counts, and publish the four tables as one release.
+
+    Releases stand below `root` (see `slotwise.sources.releases`). Returns the headline counts per rep, and overall
+    for a null rep, with the number of rows that each listing has for it.
+    """
+    t = Tables(spark, base_dir)
+    root = root or new_run_dir(spark, "nightly_publish")
+    as_of = resolve_as_of(t, policy)
+    changes = stored_changes(spark, t, new_run_dir(spark, "nightly_publish"), policy)
+    schedules = materialize(spark, bookings.final_schedules(t.schedules, changes, policy), "nightly_publish", "schedules")
+    publish_release(spark, root, {
+        "schedules": schedules,
+        "pending_orders": listings.pending_orders(t.sales_orders, t.customers, schedules, policy),
+        "confirmed_deliveries": listings.confirmed_deliveries(schedules, t.sales_orders, t.customers, t.tracking_events, policy),
+        "kpi_cards": dashboard.kpi_counts(t.sales_orders, schedules, t.reps, as_of, policy)})
+    release = read_release(spark, root)
+    reps = t.sales_orders.select("order_id", "rep_id")
+    result = release["kpi_cards"]
+    for name, listing in (("pending_rows", "pending_orders"), ("delivery_rows", "confirmed_deliveries")):
+        # The overall row has no rep, like the total that the rollup adds; orders always have one.
+        rows = release[listing].join(reps, "order_id").rollup("rep_id").agg(F.count(F.lit(1)).alias(name)).withColumnRenamed("rep_id", "listed_rep")
+        result = (result.join(rows, F.col("rep_id").eqNullSafe(F.col("listed_rep")), "left").drop("listed_rep")
+                  .withColumn(name, F.coalesce(name, F.lit(0)).cast("long")))
+    return result.select("rep_id", "pending", "confirmed", "active_reps", "delivered_today", "pending_rows", "delivery_rows")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.operators import contacts
+from slotwise.operators import contacts, phone_history
 from slotwise.plans.common import materialize
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
@@ -69,3 +69,9 @@ def phone_update(spark: SparkSession, base_dir: str, rule: str = "lenient", out_
                            "phone_update", "verdicts", base)
     publish(contacts.apply_phone_changes(t.reps, verdicts), f"{base}/reps")
     return verdicts.select("request_id", "rep_id", "reason", "stored_phone", "matched")
+
+
+def rep_phone_history(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per rep the phones stored by accepted changes, each with the time it was valid."""
+    t = Tables(spark, base_dir)
+    return phone_history.phone_history(contacts.phone_verdicts(t.phone_changes, t.reps, "lenient", policy))

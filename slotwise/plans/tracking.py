@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.operators import delivery, tracking
+from slotwise.operators import delivery, loads, risk, tracking, visit_plan
 from slotwise.plans.common import resolve_as_of
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.sources.tables import Tables
@@ -65,3 +67,20 @@ def tracking_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_schedules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders holding more than one schedule row."""
     return delivery.duplicate_schedules(Tables(spark, base_dir).schedules)
+
+
+def load_route_delay(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per truck load, the time from its first loaded event to each delivery."""
+    return loads.load_route_delay(Tables(spark, base_dir).tracking_events, policy)
+
+
+def customer_visit_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's booked deliveries in the fewest visits, none later than planned."""
+    t = Tables(spark, base_dir)
+    return visit_plan.visit_plan(t.schedules, t.sales_orders)
+
+
+def late_delivery_risk(spark: SparkSession, base_dir: str, split: dt.date = dt.date(2026, 1, 1), policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How likely each booked delivery is to arrive after its planned day."""
+    t = Tables(spark, base_dir)
+    return risk.late_delivery_risk(t.schedules, t.sales_orders, t.tracking_events, split, policy)
