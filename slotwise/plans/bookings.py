@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.operators import backlog, bookings, capacity, contacts, dashboard, listings
+from slotwise.operators import backlog, bookings, capacity, contacts, dashboard, listings, timeline
 from slotwise.operators import requests as rq
 from slotwise.plans.common import materialize, resolve_as_of
 from slotwise.policy import DEFAULT_POLICY, Policy
@@ -36,6 +36,14 @@ def schedule_change_log(spark: SparkSession, base_dir: str, out_dir: str | None
     return bookings.change_log(t.schedules, changes, actors)
 
 
+def order_timeline(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each order's whole story: order, invoice, bookings, edits and tracking events of any load."""
+    t = Tables(spark, base_dir)
+    log = schedule_change_log(spark, base_dir, policy=policy)
+    entries = timeline.order_entries(t.sales_orders, t.schedules, log, t.tracking_events)
+    return timeline.order_timeline(materialize(spark, entries, "order_timeline", "entries"))
+
+
 def slot_capacity_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Booked orders per delivery slot against what the crews valid on that day can take."""
     t = Tables(spark, base_dir)
