@@ -15,13 +15,13 @@ import datetime as dt
 import inspect
 import sys
 
-from slotwise.plans import activity, contacts, dashboard, reports, scheduling, storage, tracking
+from slotwise.plans import activity, bookings, contacts, dashboard, reports, scheduling, storage, tracking
 from slotwise.policy import DEFAULT_POLICY
 from slotwise.session import build_session
 from slotwise.streaming import login_codes, quotas, request_queue, tracking_status
 
-MODULES = (reports, dashboard, tracking, scheduling, contacts, activity, storage, tracking_status, quotas, login_codes,
-           request_queue)
+MODULES = (reports, bookings, dashboard, tracking, scheduling, contacts, activity, storage, tracking_status, quotas,
+           login_codes, request_queue)
 
 
 def jobs() -> dict:

@@ -18,15 +18,20 @@ def last_bookable_day(policy: Policy = DEFAULT_POLICY) -> Column:
     return F.when(~F.col("customer_id").isin(*policy.exempt_customers), F.date_add("base_day", policy.max_lead_days))
 
 
-def booking_deadlines(orders: DataFrame, customers: DataFrame, schedules: DataFrame, as_of: dt.datetime,
-                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The pending list with each order's first and last bookable day and the days left until the last one."""
+def waiting_orders(orders: DataFrame, customers: DataFrame, schedules: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The pending list with each order's time and its first and last bookable day."""
     waiting = listings.pending_orders(orders, customers, schedules, policy).select("order_id")
     facts = rq.order_facts(orders).join(orders.select("order_id", "rep_id"), "order_id")
-    last = last_bookable_day(policy)
     return facts.join(waiting, "order_id", "left_semi").select(
-        "order_id", "rep_id", "customer_id", F.date_add("order_day", 1).alias("first_day"), last.alias("last_day"),
-        F.date_diff(last, F.lit(as_of.date())).alias("days_left"))
+        "order_id", "rep_id", "customer_id", F.col("order_ordered_at").alias("ordered_at"),
+        F.date_add("order_day", 1).alias("first_day"), last_bookable_day(policy).alias("last_day"))
+
+
+def booking_deadlines(orders: DataFrame, customers: DataFrame, schedules: DataFrame, as_of: dt.datetime,
+                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The pending list with each order's first and last bookable day and the days left until the last one."""
+    return waiting_orders(orders, customers, schedules, policy).select(
+        "order_id", "rep_id", "customer_id", "first_day", "last_day", F.date_diff("last_day", F.lit(as_of.date())).alias("days_left"))
 
 
 def backlog_history(orders: DataFrame, schedules: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

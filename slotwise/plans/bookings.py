@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.operators import backlog, bookings, capacity, contacts, dashboard, listings, timeline
+from slotwise.operators import backlog, bookings, capacity, contacts, dashboard, listings, slot_plan, timeline
 from slotwise.operators import requests as rq
 from slotwise.plans.common import materialize, resolve_as_of
 from slotwise.policy import DEFAULT_POLICY, Policy
@@ -56,6 +56,15 @@ def booking_deadlines(spark: SparkSession, base_dir: str, policy: Policy = DEFAU
     return backlog.booking_deadlines(t.sales_orders, t.customers, t.schedules, resolve_as_of(t, policy), policy)
 
 
+def delivery_slot_plan(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Propose a delivery day and hour for every order still waiting, as far as its allowed days and the crews permit."""
+    t = Tables(spark, base_dir)
+    today = resolve_as_of(t, policy).date()
+    waiting = materialize(spark, backlog.waiting_orders(t.sales_orders, t.customers, t.schedules, policy), "delivery_slot_plan", "waiting")
+    orders = materialize(spark, slot_plan.choosing_orders(waiting, today), "delivery_slot_plan", "orders")
+    return slot_plan.delivery_slot_plan(orders, t.schedules, t.slot_capacity, today)
+
+
 def backlog_history(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Orders waiting for a booking at the end of each day, overall (null rep) and per rep."""
     t = Tables(spark, base_dir)
