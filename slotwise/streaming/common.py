@@ -13,9 +13,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.sources.sinks import hadoop_fs, is_complete, list_dirs
+from slotwise.sources.sinks import hadoop_fs, is_complete, list_dirs, publish
 from slotwise.sources.tables import SCHEMAS, table_path
 
+# So many parts of a stored table become one.
+PARTS_MERGED = 8
+
 
 def stream_source(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
                   ) -> DataFrame:
@@ -35,16 +38,36 @@ def version_name(batch_id: int) -> str:
     return f"v={batch_id:012d}"
 
 
-def latest_before(spark: SparkSession, folder: str, batch_id: int | None) -> str | None:
-    """The newest complete version folder under `folder` written by a batch before `batch_id`."""
-    best = None
-    for name in list_dirs(spark, folder):
-        if not name.startswith("v=") or ".staging-" in name:
-            continue
-        v = int(name[2:])
-        if (batch_id is None or v < batch_id) and is_complete(spark, f"{folder}/{name}"):
-            best = f"{folder}/{name}"
-    return best
+def _span(batch_id: int) -> int:
+    """Of how many micro-batches, its own included, the part of this one holds the rows."""
+    span = 1
+    while (batch_id + 1) % (span * PARTS_MERGED) == 0:
+        span *= PARTS_MERGED
+    return span
+
+
+def current_parts(spark: SparkSession, folder: str, before: int | None = None, since: int = 0) -> list[str]:
+    """Folders that together hold what the micro-batches from `since` up to `before` (or all) have written."""
+    if before is None:
+        before = max((int(n[2:]) + 1 for n in list_dirs(spark, folder) if n.startswith("v=") and "." not in n), default=0)
+    parts, last = [], before - 1
+    while last >= since:
+        parts.append(f"{folder}/{version_name(last)}")
+        last -= _span(last)
+    return parts[::-1]
+
+
+def add_part(new: DataFrame, folder: str, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> str:
+    """Write what a micro-batch adds to a stored table as a part of its own, and leave most earlier parts alone.
+
+    Every eighth part takes in the seven before it, every 64th also the larger ones before these, and so on. A row is
+    thus written again only a few times, and readers meet few parts, however long the stream runs. `merge` combines
+    earlier rows with newer ones; readers must combine `current_parts` in the same way.
+    """
+    spark = new.sparkSession
+    earlier = current_parts(spark, folder, batch_id, batch_id + 1 - _span(batch_id))
+    rows = merge(spark.read.schema(new.schema).parquet(*earlier), new) if earlier else new
+    return publish(rows, f"{folder}/{version_name(batch_id)}", keep=True)
 
 
 def all_versions(spark: SparkSession, folder: str) -> list[str]:

@@ -1,149 +1,72 @@
 """Login-code attempts judged continuously from the code log, in event-time order.
 
-Events may be logged up to an hour late. The stream is grouped by rep with
-`applyInPandasWithState`: each rep's state holds its current code (if any) and the events not yet
-judged. An event is judged once the watermark (newest event time seen minus the lateness) has
-passed it, since no earlier-stamped event can still arrive; events are then replayed in
-(ts, event_id) order through the code rules and their outcomes emitted once, in append mode.
-An event-time timeout wakes a rep up when the watermark passes its oldest waiting event.
-
-When the caller says that the log is closed, the events still waiting are read back from the query's state store
-and judged by the batch rules (`code_outcomes`), seeded with each rep's current code.
+Events may be logged up to an hour late. An event is judged once one logged after it is an hour newer, since no
+earlier-stamped event can still arrive. Each micro-batch judges what has become due with the rules of the batch job, which
+deal a rep's events over many tasks, and stores what the next one needs: the events that still wait, and each
+rep's current code as an event that issues it. That is the log's last hour and a row per rep, however long the log is.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from slotwise.functions.times import wall_clock
 from slotwise.operators import activity
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
-from slotwise.sources.sinks import publish, write_batch_output
+from slotwise.sources.sinks import publish
 from slotwise.streaming.common import all_versions, run_available, stream_source, version_name
-from slotwise.streaming.quotas import event_time
-
-_EPOCH = dt.datetime(1970, 1, 1)
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("has_code", T.BooleanType()),
-    T.StructField("code_ref", T.StringType()),
-    T.StructField("issue_us", T.LongType()),
-    T.StructField("issue_id", T.LongType()),
-    T.StructField("wait_id", T.ArrayType(T.LongType())),
-    T.StructField("wait_us", T.ArrayType(T.LongType())),
-    T.StructField("wait_kind", T.ArrayType(T.StringType())),
-    T.StructField("wait_code", T.ArrayType(T.StringType())),
-])
-OUT_SCHEMA = T.StructType([
-    T.StructField("event_id", T.LongType()), T.StructField("rep_id", T.LongType()),
-    T.StructField("us", T.LongType()), T.StructField("outcome", T.StringType()),
-])
+EVENT_COLUMNS = ["event_id", "ts", "rep_id", "kind", "code_ref"]
 RESULT_SCHEMA = "event_id bigint, rep_id bigint, ts timestamp_ntz, outcome string"
 
 
-def wall_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", wall_clock(_EPOCH), ts)
-
-
-def from_wall_micros(us: Column) -> Column:
-    return wall_clock(_EPOCH) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (us / F.lit(1_000_000)).cast("decimal(18,6)"))
-
-
-def judge_rep(ttl_seconds: int):
-    """The per-rep state function: buffer events, judge those the watermark has passed, in order."""
-    ttl_us = ttl_seconds * 1_000_000
-
-    def judge(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rep = int(key[0])
-        if state.exists:
-            has_code, code, issue_us, issue_id, w_id, w_us, w_kind, w_code = state.get
-            waiting = list(zip(w_us, w_id, w_kind, w_code))
-        else:
-            has_code, code, issue_us, issue_id, waiting = False, None, None, None, []
-        for f in frames:
-            waiting += list(zip(f["us"].tolist(), f["event_id"].tolist(), f["kind"].tolist(), f["code_ref"].tolist()))
-        horizon = state.getCurrentWatermarkMs() * 1000
-        ready = sorted(e for e in waiting if e[0] < horizon)
-        later = [e for e in waiting if e[0] >= horizon]
-        out = []
-        for us, eid, kind, ref in ready:
-            if kind == "issue":
-                has_code, code, issue_us, issue_id = True, ref, us, eid
-            elif kind == "attempt":
-                if not has_code:
-                    out.append((eid, rep, us, "no_code"))
-                elif us - issue_us > ttl_us:
-                    out.append((eid, rep, us, "expired"))
-                    has_code = False
-                elif ref != code:
-                    out.append((eid, rep, us, "mismatch"))
-                else:
-                    out.append((eid, rep, us, "accepted"))
-                    has_code = False
-        if has_code or later:
-            state.update((has_code, code, issue_us, issue_id, [e[1] for e in later], [e[0] for e in later],
-                          [e[2] for e in later], [e[3] for e in later]))
-            if later:
-                state.setTimeoutTimestamp(min(e[0] for e in later) // 1000 + 1)
-        else:
-            state.remove()
-        yield pd.DataFrame(out, columns=["event_id", "rep_id", "us", "outcome"]).astype(
-            {"event_id": "int64", "rep_id": "int64", "us": "int64"})
-
-    return judge
+def current_codes(events: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The issue event of each rep's code that no attempt has used up or found expired, after all of `events`."""
+    ended = (outcomes.filter(F.col("outcome").isin("accepted", "expired")).groupBy("rep_id")
+             .agg(F.max(F.struct("ts", "event_id")).alias("end")))
+    issued = (events.filter(F.col("kind") == "issue").groupBy("rep_id")
+              .agg(F.max(F.struct("ts", "event_id", "kind", "code_ref")).alias("issue")))
+    left = F.col("end").isNull() | (F.col("end") < F.struct("issue.ts", "issue.event_id"))
+    return issued.join(ended, "rep_id", "left").filter(left).select("rep_id", "issue.*").select(EVENT_COLUMNS)
 
 
 def login_code_audit_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                             lateness_minutes: int = 60, log_closed: bool = False,
-                            max_files_per_trigger: int | None = None, state_partitions: int | None = None,
-                            policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Stream the code log, judging each attempt once; returns every outcome emitted so far."""
-    state = state_dir or new_run_dir(spark, "login_code_audit_stream")
-    out_dir, checkpoint = os.path.join(state, "outcomes"), os.path.join(state, "checkpoint")
-    log = (stream_source(spark, base_dir, "code_events", max_files_per_trigger)
-           .select("event_id", "rep_id", "kind", "code_ref", wall_micros(F.col("ts")).alias("us"),
-                   event_time(F.col("ts")).alias("event_time"))
-           .withWatermark("event_time", f"{lateness_minutes} minutes"))
-    judged = (log.groupBy("rep_id")
-              .applyInPandasWithState(judge_rep(policy.code_ttl_seconds), OUT_SCHEMA, STATE_SCHEMA, "append",
-                                      "EventTimeTimeout"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_output(batch.select("event_id", "rep_id", from_wall_micros(F.col("us")).alias("ts"), "outcome"),
-                           f"{out_dir}/{version_name(batch_id)}")
+                            max_files_per_trigger: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Stream the code log, judging each attempt once; returns every outcome emitted so far.
 
-    run_available(judged, write, checkpoint, state_partitions or spark.sparkContext.defaultParallelism)
+    An event that comes later than `lateness_minutes` allows is judged when it comes.
+    """
+    state = state_dir or new_run_dir(spark, "login_code_audit_stream")
+    out_dir, waiting_dir = os.path.join(state, "outcomes"), os.path.join(state, "waiting")
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        events = batch.select(EVENT_COLUMNS)
+        if batch_id:
+            events = spark.read.parquet(f"{waiting_dir}/{version_name(batch_id - 1)}").unionByName(events)
+        # The newest event always waits, so this is the newest time of the whole log so far.
+        newest = events.agg(F.max("ts")).first()[0] or dt.datetime.min
+        waits = F.coalesce(F.col("ts") >= wall_clock(newest) - F.expr(f"INTERVAL {int(lateness_minutes)} MINUTES"), F.lit(False))
+        due = events.filter(~waits)
+        outcomes = spark.read.parquet(publish(activity.code_outcomes(due, policy), f"{out_dir}/{version_name(batch_id)}", keep=True))
+        publish(events.filter(waits).unionByName(current_codes(due, outcomes)), f"{waiting_dir}/{version_name(batch_id)}", keep=True)
+
+    run_available(stream_source(spark, base_dir, "code_events", max_files_per_trigger), judge, os.path.join(state, "checkpoint"))
     paths = all_versions(spark, out_dir)
-    if log_closed and paths:
-        final = os.path.join(state, "final", os.path.basename(paths[-1]))
-        paths.append(publish(activity.code_outcomes(_waiting_events(spark, checkpoint), policy), final, keep=True))
     if not paths:
         return spark.createDataFrame([], RESULT_SCHEMA)
+    if log_closed:
+        last = os.path.basename(paths[-1])
+        waiting = spark.read.parquet(f"{waiting_dir}/{last}")
+        paths.append(publish(activity.code_outcomes(waiting, policy), os.path.join(state, "final", last), keep=True))
     return spark.read.parquet(*paths)
 
 
 def closed_log_outcomes(spark: SparkSession, base_dir: str, **options) -> DataFrame:
     """Run the stream to the end of the log and return the outcome of every attempt in a log that gets no more rows."""
     return login_code_audit_stream(spark, base_dir, log_closed=True, **options)
-
-
-def _waiting_events(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Each rep's current code as an issue row, plus its events still waiting, from the state store."""
-    st = spark.read.format("statestore").load(checkpoint).select(
-        F.col("key.rep_id").alias("rep_id"), F.col("value.groupState").alias("s"))
-    seeds = (st.filter(F.col("s.has_code"))
-             .select(F.col("s.issue_id").alias("event_id"), from_wall_micros(F.col("s.issue_us")).alias("ts"),
-                     "rep_id", F.lit("issue").alias("kind"), F.col("s.code_ref").alias("code_ref")))
-    waiting = (st.select("rep_id", F.arrays_zip("s.wait_id", "s.wait_us", "s.wait_kind", "s.wait_code").alias("w"))
-               .select("rep_id", F.inline("w"))
-               .select(F.col("wait_id").alias("event_id"), from_wall_micros(F.col("wait_us")).alias("ts"), "rep_id",
-                       F.col("wait_kind").alias("kind"), F.col("wait_code").alias("code_ref")))
-    return seeds.unionByName(waiting)

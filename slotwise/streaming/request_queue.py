@@ -5,7 +5,7 @@ arrive again in a later micro-batch or after a restart. The stream drops repeate
 Spark's streaming de-duplication, whose seen-id state is checkpointed with the query; each
 micro-batch then judges its new requests with the same rules as the batch job against the starting
 schedules plus the bookings earlier batches appended, and writes its verdicts and bookings to
-folders named by its batch id.
+folders named by its batch id. `current_parts` names the folders that hold all bookings once.
 """
 
 from __future__ import annotations
@@ -20,15 +20,11 @@ from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
 from slotwise.sources.sinks import publish
 from slotwise.sources.tables import Tables
-from slotwise.streaming.common import all_versions, run_available, stream_source, version_name
+from slotwise.streaming.common import add_part, all_versions, current_parts, run_available, stream_source, version_name
 
 VERDICT_COLUMNS = ["request_id", "position", "order_id", "reason"]
 
 
-def _before(spark: SparkSession, folder: str, batch_id: int) -> list[str]:
-    return [p for p in all_versions(spark, folder) if int(os.path.basename(p)[2:]) < batch_id]
-
-
 def queued_request_ingest(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                           max_files_per_trigger: int | None = None, state_partitions: int | None = None,
                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -39,15 +35,14 @@ def queued_request_ingest(spark: SparkSession, base_dir: str, state_dir: str | N
 
     def handle(creates: DataFrame, batch_id: int) -> None:
         schedules = t.schedules
-        added = _before(spark, booking_dir, batch_id)
+        added = current_parts(spark, booking_dir, batch_id)
         if added:
             schedules = schedules.unionByName(spark.read.parquet(*added))
         items = rq.create_items(creates, t.sales_orders, schedules, policy)
-        tag = version_name(batch_id)
         stored = publish(items.select(*VERDICT_COLUMNS, "submitted_at", "delivery_day", "slot_start_at",
-                                      "slot_end_at", "note", "order_ordered_at"), f"{verdict_dir}/{tag}", keep=True)
+                                      "slot_end_at", "note", "order_ordered_at"), f"{verdict_dir}/{version_name(batch_id)}", keep=True)
         accepted = spark.read.parquet(stored).filter(F.col("reason") == F.lit("accepted"))
-        publish(rq.new_bookings(accepted, policy), f"{booking_dir}/{tag}", keep=True)
+        add_part(rq.new_bookings(accepted, policy), booking_dir, batch_id, DataFrame.unionByName)
 
     requests = (stream_source(spark, base_dir, "schedule_requests", max_files_per_trigger)
                 .filter(F.col("kind").isin(*rq.CREATE_KINDS))

@@ -18,7 +18,7 @@ from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
 from slotwise.sources.sinks import publish
 from slotwise.sources.tables import Tables
-from slotwise.streaming.common import latest_before, run_available, stream_source, version_name
+from slotwise.streaming.common import add_part, current_parts, run_available, stream_source, version_name
 
 
 def upsert_status(stored: DataFrame, new_events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -45,26 +45,31 @@ def delivery_status_upsert(spark: SparkSession, base_dir: str, split_event_id: i
     return tracking.status_report(spark.read.parquet(final), policy)
 
 
+def stored_status(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The status table that `live_delivery_status` keeps in `folder`, or None before its first micro-batch."""
+    parts = current_parts(spark, folder)
+    if not parts:
+        return None
+    rows = spark.read.parquet(*parts)
+    return tracking.merge_status(rows) if len(parts) > 1 else rows
+
+
 def live_delivery_status(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                          max_files_per_trigger: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Stream the tracking feed into a stored status table, one new version per micro-batch.
+    """Stream the tracking feed into a stored status table to which each micro-batch adds a part.
 
     Runs until the feed has no more files, then returns the current status. Late events are never
-    dropped: a pair's state is merged, not closed.
+    dropped: a pair's state is merged, not closed. A micro-batch costs as much as its own events, not as the table.
     """
     state = state_dir or new_run_dir(spark, "live_delivery_status")
-    tables = os.path.join(state, "status")
+    table = os.path.join(state, "status")
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_before(spark, tables, batch_id)
-        part = tracking.pair_status(batch, policy)
-        merged = part if prev is None else upsert_status(spark.read.parquet(prev), batch, policy)
-        publish(merged, f"{tables}/{version_name(batch_id)}", keep=True)
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        add_part(tracking.pair_status(batch, policy), table, batch_id, tracking.merge_status)
 
-    run_available(stream_source(spark, base_dir, "tracking_events", max_files_per_trigger), merge_batch,
+    run_available(stream_source(spark, base_dir, "tracking_events", max_files_per_trigger), add_batch,
                   os.path.join(state, "checkpoint"))
-    current = latest_before(spark, tables, None)
+    current = stored_status(spark, table)
     if current is None:
-        empty = tracking.pair_status(Tables(spark, base_dir).tracking_events.limit(0), policy)
-        return tracking.status_report(empty, policy)
-    return tracking.status_report(spark.read.parquet(current), policy)
+        current = tracking.pair_status(Tables(spark, base_dir).tracking_events.limit(0), policy)
+    return tracking.status_report(current, policy)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import os
+import random
 import time
 
 import pytest
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 
 from slotwise.operators import tracking
 from slotwise.plans import activity, scheduling
-from slotwise.sources.tables import TABLE_NAMES, read_table
-from slotwise.streaming import login_codes, quotas, request_queue, tracking_status
+from slotwise.sources.tables import SCHEMAS, TABLE_NAMES, read_table
+from slotwise.streaming import common, login_codes, quotas, request_queue, tracking_status
 
 from conftest import spark_rows
 
@@ -91,3 +93,33 @@ def test_request_queue_restart(spark, stream_base, tmp_path):
                                   and "staging" not in d])
     assert booked.count() == want.filter(F.col("reason") == "accepted").count()
     assert booked.groupBy("order_id").count().filter("count > 1").count() == 0
+
+
+def test_parts_merge_step_by_step(spark, tmp_path):
+    """Each part may take in earlier ones, but leaves their files alone; together the current ones hold every row once."""
+    folder, files, written = str(tmp_path), {}, 0
+    for batch in range(18):
+        new = spark.range(batch * 10, batch * 10 + 10, numPartitions=1)
+        written += spark.read.parquet(common.add_part(new, folder, batch, type(new).union)).count()
+        now = {p: p.stat().st_mtime_ns for p in tmp_path.glob("v=*/part-*")}
+        assert files.items() <= now.items()
+        files = now
+        parts = common.current_parts(spark, folder)
+        assert len(parts) <= 8 and sorted(r.id for r in spark.read.parquet(*parts).collect()) == list(range(batch * 10 + 10))
+        assert common.current_parts(spark, folder, batch + 1) == parts
+    assert written == 180 + 2 * 70
+
+
+def test_codes_of_a_log_read_in_many_parts(spark, tmp_path):
+    """Made-up events up to an hour late, each file a micro-batch; a rep's code must outlast the micro-batch that issued it."""
+    rng = random.Random(5)
+    start, events = dt.datetime(2026, 1, 1), []
+    for i in range(240):
+        late = rng.choice([0, 0, 0, rng.randint(0, 3599)])
+        ts = start + dt.timedelta(seconds=i * 90 - late)
+        events.append((i, ts, rng.randint(1, 2), rng.choice(["issue", "attempt", "attempt"]), rng.choice("ab")))
+    base, log = str(tmp_path / "data"), str(tmp_path / "data" / "code_events.parquet")
+    for i in range(0, 240, 40):
+        spark.createDataFrame(events[i:i + 40], SCHEMAS["code_events"]).coalesce(1).write.mode("append").parquet(log)
+        out = login_codes.login_code_audit_stream(spark, base, state_dir=str(tmp_path / "state"), log_closed=i == 200)
+    assert rows(out) == rows(activity.login_code_audit(spark, base))
