@@ -91,6 +91,16 @@ def train_dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | No
         return None
 
 
+def load_dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
+    """The dictionary in an archive's first frame, which may be compressed itself."""
+    if content.startswith(zstandard.FRAME_HEADER):
+        frame = zstandard.ZstdDecompressor().decompressobj()
+        content = frame.decompress(content)
+        if not frame.eof:
+            raise ValueError("the archive's dictionary is cut short")
+    return zstandard.ZstdCompressionDict(content)
+
+
 def write_archive(out: BinaryIO, records: Iterator[bytes], dictionary: zstandard.ZstdCompressionDict | None) -> None:
     if dictionary:
         data = dictionary.as_bytes()
@@ -111,7 +121,7 @@ def read_archive(source: BinaryIO) -> Iterator[bytes]:
             if not more:
                 raise ValueError("the archive ends within its dictionary")
             data += more
-        dictionary, data = zstandard.ZstdCompressionDict(data[:size]), data[size:]
+        dictionary, data = load_dictionary(data[:size]), data[size:]
     decompressor = zstandard.ZstdDecompressor(dict_data=dictionary)
     while data or (data := source.read(_READ)):
         frame, pieces = decompressor.decompressobj(), []

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import io
+import struct
 
 import pytest
+import zstandard
 
 from slotwise.llm import warc
 from slotwise.session import new_run_dir
@@ -46,3 +48,10 @@ def test_damage_is_found():
     assert list(warc.read_archive(io.BytesIO(out.getvalue()))) == samples
     with pytest.raises(ValueError):
         list(warc.read_archive(io.BytesIO(out.getvalue()[:-3])))
+    # Archives made elsewhere may hold their dictionary compressed.
+    size = 8 + len(dictionary.as_bytes())
+    small = zstandard.compress(dictionary.as_bytes())
+    head = lambda content: struct.pack("<II", warc.DICTIONARY_MAGIC, len(content)) + content
+    assert list(warc.read_archive(io.BytesIO(head(small) + out.getvalue()[size:]))) == samples
+    with pytest.raises(ValueError):
+        list(warc.read_archive(io.BytesIO(head(small[:-9]) + out.getvalue()[size:])))
