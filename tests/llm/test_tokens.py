@@ -44,7 +44,6 @@ def test_encoder_equals_whole_texts(name, texts):
 
 
 def test_forgetting_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokens, "CACHED_PARTS", 3)
     monkeypatch.setattr(tokens, "CACHED_WORDS", 2)
     encoder = tokens.TextEncoder(path(FILES[0]))
     for text in ["a b c d e.", "e. d, c a", "f g a a. h", "a b c d e."]:
