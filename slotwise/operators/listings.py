@@ -1,7 +1,7 @@
 """The two listings: orders still waiting for a booking, and booked deliveries with their status.
 
-Both are lazy DataFrames; paging and totals are separate transforms so an export can take the
-whole listing and a screen only one page. Every optional filter is an equality or a range on a
+Both are lazy DataFrames; paging and totals are separate transforms (see `paging`) so an export can take
+the whole listing and a screen only one page. Every optional filter is an equality or a range on a
 bare column, so Catalyst pushes it into the Parquet scan.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.times import slot_label, wall_clock
@@ -116,29 +116,3 @@ def confirmed_deliveries(schedules: DataFrame, orders: DataFrame, customers: Dat
     base = confirmed_base(schedules, orders, customers, rep_id=rep_id, order_id=order_id,
                           customer_id=customer_id, date_from=date_from, date_to=date_to)
     return with_tracking_status(base, events, policy, only_listed_pairs=order_id is not None)
-
-
-def page_size(size: int | None, policy: Policy = DEFAULT_POLICY) -> int:
-    return size if size in policy.page_sizes else policy.page_sizes[0]
-
-
-def paginate(listing: DataFrame, order: list[Column], page: int = 1, size: int = 25,
-             policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One page of a listing with its rank, total rows and page count.
-
-    The page is a top-k with offset (each partition keeps only its best `page * size` rows), so it
-    never sorts the whole listing into one task. The total is a one-row global count attached to
-    the at most `size` page rows.
-    """
-    size = page_size(size, policy)
-    page = max(1, int(page or 1))
-    offset = (page - 1) * size
-    rows = listing.orderBy(*order).offset(offset).limit(size)
-    ranked = rows.withColumn("row_no", (F.row_number().over(Window.orderBy(*order)) + F.lit(offset))
-                             .cast("long"))
-    total = listing.agg(F.count(F.lit(1)).alias("total_rows"))
-    totals = total.select("total_rows",
-                          F.greatest(F.lit(1), F.ceil(F.col("total_rows") / F.lit(size))).cast("long")
-                          .alias("total_pages"))
-    # `totals` is a single-row global aggregate, so this attaches one value to at most `size` rows.
-    return ranked.crossJoin(F.broadcast(totals))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.text import dash_blank
 from slotwise.functions.times import wall_clock
-from slotwise.operators import listings
+from slotwise.operators import listings, paging
 from slotwise.plans.common import materialize
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
@@ -36,13 +36,13 @@ def confirmed_deliveries_page(spark: SparkSession, base_dir: str, page: int = 1,
     """
     t = Tables(spark, base_dir)
     base = listings.confirmed_base(t.schedules, t.sales_orders, t.customers, **filters)
-    newest = [F.desc("delivery_at"), F.desc("order_id")]
-    rows = materialize(spark, listings.paginate(base, newest, page, size, policy), "confirmed_deliveries_page", "page")
+    rows = materialize(spark, paging.paginate(base, "delivery_at", "order_id", page, size, policy),
+                       "confirmed_deliveries_page", "page")
     out = listings.with_tracking_status(rows, t.tracking_events, policy, only_listed_pairs=True,
                                         keep=("total_rows", "total_pages"))
     return out.select("order_id", "rep_order_id", "customer_name", "ordered_at", "invoice_no", "load_id",
                       "delivery_at", "note", "slot_start_label", "slot_end_label", "delivery_status",
-                      "total_rows", "total_pages").orderBy(*newest)
+                      "total_rows", "total_pages").orderBy(F.desc("delivery_at"), F.desc("order_id"))
 
 
 def delivery_report_export(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -69,7 +69,7 @@ def pending_orders_page(spark: SparkSession, base_dir: str, page: int = 1, size:
                         policy: Policy = DEFAULT_POLICY, **filters) -> DataFrame:
     """One page of the pending-orders listing, newest order first, with totals."""
     listing = pending_orders(spark, base_dir, policy, **filters)
-    out = listings.paginate(listing, [F.desc("ordered_at"), F.desc("order_id")], page, size, policy)
+    out = paging.paginate(listing, "ordered_at", "order_id", page, size, policy)
     return out.select("row_no", *listings.PENDING_COLUMNS, "total_rows", "total_pages")
 
 
