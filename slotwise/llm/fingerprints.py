@@ -49,8 +49,11 @@ def text_fingerprints(texts: pa.Array) -> list[str]:
 
 
 def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add the fingerprint of each text column (null counts as empty) under the given name; texts are dropped."""
-    kept = df.drop(*columns).columns
+    """Add the fingerprint of each text column (null counts as empty) under the given name.
+
+    The texts are dropped, and columns that have a given name already are replaced.
+    """
+    kept = df.drop(*columns, *columns.values()).columns
     schema = with_fields(df.select(*kept).schema, dict.fromkeys(columns.values(), "string"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

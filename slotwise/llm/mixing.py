@@ -98,9 +98,12 @@ def _solve_tilts(sizes: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
 
 
 def _place() -> Column:
-    """Where a document stands in line for a further copy: by hash, the earlier the larger its remainder."""
+    """Where a document stands in line for a further copy: by hash, the earlier the larger its remainder.
+
+    The size is hashed too, or else all documents without an id would share one place.
+    """
     rest = F.col("rate") - F.floor("rate")
-    lot = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) + 1) / float(1 << 40)
+    lot = (F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 40)) + 1) / float(1 << 40)
     return F.when(rest > 0, F.floor(lot / (lot + rest) * F.lit(float(1 << _DIGIT * _DIGITS))))
 
 
@@ -138,7 +141,8 @@ def balance_sources(sizes: DataFrame, weights: list[float], share: float, cap: i
     """Decide the mix for documents given as (doc_id, source, size); one row of numbers per source.
 
     `apply_mix` turns them into copies. Sources with equal names are one source, null is a source of its
-    own, and sources without words have target 0. Rows that repeat a doc_id get equal numbers of copies.
+    own, and sources without words have target 0. Rows that repeat a doc_id and size, null ids included, get equal
+    numbers of copies.
     """
     sizes = stored(_keyed(sizes), "sizes")
     sources = _fill(sizes, _solve_tilts(sizes, source_targets(sizes, weights, share, cap), cap), cap)
@@ -159,8 +163,15 @@ def balance_sources(sizes: DataFrame, weights: list[float], share: float, cap: i
 
 
 def apply_mix(docs: DataFrame, sources: DataFrame, cap: int = 2) -> DataFrame:
-    """Add source_size, target and copies (0 to `cap`) to documents with doc_id, source and size."""
-    return _copies(_keyed(docs), sources, cap).drop("source_key", "least", "mean", "tilt", "turn", "added", "dropped")
+    """Add source_size, target and copies (0 to `cap`) to documents with doc_id, source and size.
+
+    Other columns pass through; those named like a result are replaced.
+    """
+    results = ["source_size", "target", "copies"]
+    docs = docs.drop(*results)
+    names = {c: f"column {i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "source", "size")}
+    mixed = _copies(_keyed(docs.withColumnsRenamed(names)), sources, cap)
+    return mixed.select(*[F.col(f"`{names.get(c, c)}`").alias(c) for c in docs.columns], *results)
 
 
 def counted(docs: DataFrame) -> DataFrame:

@@ -188,9 +188,10 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -
     Documents whose fingerprints differ in at most `radius` bits are linked; `component_id` is the
     smallest doc_id reachable over links, the document's own included. Documents without words share
     fingerprint zero. Null ids are linked but never name a group unless all its ids are null (then the
-    component is null). The text itself is not returned. An empty table gives no rows.
+    component is null). The text itself is not returned, and columns of the two names are replaced. An empty
+    table gives no rows.
     """
-    rows = stored(fingerprinted(docs, shingle_words), "fingerprints")
+    rows = stored(fingerprinted(docs.drop("fingerprint", "component_id"), shingle_words), "fingerprints")
     prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
     groups = components(near_links(prints.select("fingerprint"), radius))
     named = (prints.join(groups, F.col("fingerprint") == F.col("node"), "left")

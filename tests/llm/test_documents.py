@@ -206,3 +206,17 @@ def test_source_targets_and_mix(spark, sizes):
 def test_mix_of_nothing(spark, sizes):
     none = sizes.limit(0)
     assert mixing.apply_mix(none, mixing.balance_sources(none, [1], 1.5)).count() == 0
+
+
+def test_clashing_columns(spark, sizes):
+    """Columns that share a name with a result are replaced; those that share one with a step in between pass through."""
+    sources = mixing.balance_sources(sizes, [5, 2, 1], 1.5)
+    named = sizes.selectExpr("*", "'x' as target", "'y' as mean", "'z' as least", "'k' as source_key", "'a.b' as `turn.1`")
+    mixed = mixing.apply_mix(named, sources)
+    assert mixed.columns == ["doc_id", "source", "size", "mean", "least", "source_key", "turn.1", "source_size", "target", "copies"]
+    plain = mixing.apply_mix(sizes, sources)
+    assert mixed.select(plain.columns).exceptAll(plain).count() == 0 and mixed.filter("mean = 'y' and source_key = 'k'").count() == sizes.count()
+    docs = spark.createDataFrame([(1, "a b c d", "f", "c"), (2, "a b c d", "f", "c")], "doc_id long, text string, fingerprint string, component_id string")
+    assert [r.component_id for r in near_copies.near_copy_groups(docs).collect()] == [1, 1]
+    prints = fingerprints.with_fingerprints(docs, {"text": "fingerprint"}).collect()
+    assert len(prints[0]) == 3 and len(prints[0].fingerprint) == 32
