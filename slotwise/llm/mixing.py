@@ -67,7 +67,9 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, cap: fl
 
 
 def _rate(cap: float) -> Column:
-    return F.least(F.lit(float(cap)), F.exp(F.col("tilt") * F.col("size") / F.col("mean")))
+    """How often a document is to be taken; once if it has no words."""
+    tilted = F.least(F.lit(float(cap)), F.exp(F.col("tilt") * F.col("size") / F.col("mean")))
+    return F.when(F.col("size") > 0, tilted).otherwise(1.0)
 
 
 def _solve_tilts(sizes: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
@@ -110,7 +112,7 @@ def _place() -> Column:
 def _copies(docs: DataFrame, sources: DataFrame, cap: float) -> DataFrame:
     """Add the source's columns and `copies` to documents with source_key, doc_id and size."""
     swapped = lambda name: F.coalesce(F.array_contains(name, F.col("doc_id")).cast("int"), F.lit(0))
-    return (docs.join(sources.drop("source"), "source_key").withColumn("rate", F.coalesce(_rate(cap), F.lit(1.0)))
+    return (docs.join(sources.drop("source"), "source_key").withColumn("rate", _rate(cap))
             .withColumn("copies", (F.floor("rate") + F.coalesce((_place() < F.col("turn")).cast("int"), F.lit(0))
                                    + swapped("added") - swapped("dropped")).cast("int")).drop("rate"))
 
